@@ -9,6 +9,7 @@ machine-local folder on a cluster.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,9 +30,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
     root = configured or current
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder on shared storage"
+            )
+        # A single-machine session has no shared storage to name; it gets a
+        # fresh scratch folder of its own.
+        root = tempfile.mkdtemp(prefix="tiercraft-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
