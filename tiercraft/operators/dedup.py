@@ -26,12 +26,15 @@ def first_per_key(
     key: Sequence[str],
     order: Sequence[str],
     valid: Column | None = None,
+    drop_invalid_keys: bool = True,
 ) -> DataFrame:
     """First row per key in ``order``, with ``__rows`` and ``__valid_rows``.
 
-    When ``valid`` is given, invalid rows are counted but never chosen; a key
-    whose rows are all invalid is dropped.  This equals dropping invalid rows
-    first and deduplicating the rest, while counting both in one shuffle.
+    When ``valid`` is given, invalid rows are counted but only chosen when a
+    key has no valid row; such keys are dropped unless ``drop_invalid_keys``
+    is false (then callers filter on ``__valid_rows > 0`` themselves, after
+    counting).  This equals dropping invalid rows first and deduplicating
+    the rest, while counting both in one shuffle.
     """
     cols = [c for c in df.columns]
     is_valid = F.lit(True) if valid is None else F.coalesce(valid, F.lit(False))
@@ -46,7 +49,9 @@ def first_per_key(
         F.count(F.lit(1)).alias(ROWS),
         F.count_if("__valid").cast("bigint").alias(VALID_ROWS),
     )
-    return agg.where(F.col(VALID_ROWS) > 0).select("__row.*", ROWS, VALID_ROWS)
+    if drop_invalid_keys:
+        agg = agg.where(F.col(VALID_ROWS) > 0)
+    return agg.select("__row.*", ROWS, VALID_ROWS)
 
 
 def keep_first(

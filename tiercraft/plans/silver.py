@@ -227,16 +227,18 @@ def core_present(contract: TableContract) -> Column | None:
     return cond
 
 
-def deduplicate(typed: DataFrame, dataset: str) -> DataFrame:
+def deduplicate(typed: DataFrame, dataset: str, drop_invalid_keys: bool = True) -> DataFrame:
     """Drop rows missing a core column, then keep the first row per key.
 
     Returns the contract columns plus ``__rows`` (rows seen for the key) and
-    ``__valid_rows`` (rows with every core column).
+    ``__valid_rows`` (rows with every core column).  With
+    ``drop_invalid_keys=False`` keys without a valid row are kept, for
+    counting, and must be filtered on ``__valid_rows > 0``.
     """
     contract = silver_contract(dataset)
-    return first_per_key(typed, contract.key, ORDER[dataset], core_present(contract)).select(
-        *contract.columns, ROWS, VALID_ROWS
-    )
+    return first_per_key(
+        typed, contract.key, ORDER[dataset], core_present(contract), drop_invalid_keys
+    ).select(*contract.columns, ROWS, VALID_ROWS)
 
 
 def silver_frame(spark: SparkSession, landing_dir: str, dataset: str, run_date: dt.date) -> DataFrame:
@@ -290,17 +292,20 @@ def ingest(
     """Build and store the silver snapshot of one landing, with its audit."""
     contract = silver_contract(dataset)
     require_columns(spark, landing_dir, dataset, run_date)
-    deduped = deduplicate(typed_rows(spark, landing_dir, dataset, run_date), dataset)
+    deduped = deduplicate(
+        typed_rows(spark, landing_dir, dataset, run_date), dataset, drop_invalid_keys=False
+    )
+    kept = F.col(VALID_ROWS) > 0
     obs = Observation(f"silver_{dataset}")
     metrics = [
         F.coalesce(F.sum(ROWS), F.lit(0)).cast("bigint").alias("parsed_rows"),
         F.coalesce(F.sum(VALID_ROWS), F.lit(0)).cast("bigint").alias("valid_rows"),
-        F.count(F.lit(1)).alias("silver_rows"),
+        F.count_if(kept).cast("bigint").alias("silver_rows"),
     ] + [
-        F.coalesce(F.avg(F.col(c).isNull().cast("double")), F.lit(0.0)).alias(f"null_{i}")
+        F.coalesce(F.avg(F.when(kept, F.col(c).isNull().cast("double"))), F.lit(0.0)).alias(f"null_{i}")
         for i, c in enumerate(contract.columns)
     ]
-    out = deduped.observe(obs, *metrics).select(*contract.columns)
+    out = deduped.observe(obs, *metrics).where(kept).select(*contract.columns)
     path = store.write(out, "silver", dataset, run_date)
     m = obs.get
     audit = SilverAudit(
