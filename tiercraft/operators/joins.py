@@ -36,15 +36,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def broadcast_if_small(small: DataFrame, max_rows: int) -> DataFrame:
-    """Materialise ``small`` and mark it for broadcast when its size is bounded.
+    """``small`` computed once and broadcast when it has at most ``max_rows`` rows.
 
-    The frame is checkpointed (reliable storage under the session's
-    checkpoint directory), counted, and returned with a broadcast hint when it
-    has at most ``max_rows`` rows.  Larger frames are returned unhinted and
-    the join falls back to a shuffle join, where adaptive execution handles
-    skewed keys.
+    At most ``max_rows + 1`` rows are fetched to check the size; a frame
+    within the bound is rebuilt from them and marked for broadcast, so the
+    join reads the big side once without a shuffle.  A larger frame is
+    returned as it is and the join falls back to a shuffle join, where
+    adaptive execution splits skewed keys.
     """
-    materialised = small.checkpoint(eager=True)
-    if materialised.count() <= max_rows:
-        return F.broadcast(materialised)
-    return materialised
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        spark = small.sparkSession
+        return F.broadcast(spark.createDataFrame(rows, small.schema))
+    return small

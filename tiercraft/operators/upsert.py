@@ -33,6 +33,36 @@ def check_unique_keys(staging: DataFrame, key: Sequence[str], table: str) -> Non
         raise RepeatedStagingKey(f"{table}: staging repeats keys {shown}")
 
 
+def staging_stats(staging: DataFrame, key: Sequence[str]) -> dict[str, int]:
+    """Staged rows, rows with a null key part, and the most repeats of one key.
+
+    One aggregate over the staged rows (null keys group together, as they
+    match in the merge).
+    """
+    has_null = None
+    for k in key:
+        c = F.col(k).isNull()
+        has_null = c if has_null is None else has_null | c
+    per_key = staging.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.max(has_null).alias("null_key"))
+    row = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("staged_rows"),
+        F.coalesce(F.sum(F.when(F.col("null_key"), F.col("n"))), F.lit(0)).alias("null_key_rows"),
+        F.coalesce(F.max("n"), F.lit(0)).alias("max_repeats"),
+    ).first()
+    return {k: int(row[k]) for k in ("staged_rows", "null_key_rows", "max_repeats")}
+
+
+def target_stats(target: DataFrame, staging: DataFrame, key: Sequence[str], null_safe: bool = True) -> tuple[int, int]:
+    """Rows of the target, and how many of them a merge of ``staging`` updates."""
+    flagged = staging.select(*key).withColumn("__staged", F.lit(True))
+    if null_safe:
+        j = null_safe_join(target.select(*key), flagged, key, "left")
+    else:
+        j = target.select(*key).join(flagged, list(key), "left")
+    row = j.agg(F.count(F.lit(1)).alias("n"), F.count("__staged").alias("m")).first()
+    return int(row["n"]), int(row["m"])
+
+
 def merge(target: DataFrame, staging: DataFrame, key: Sequence[str], null_safe: bool = True) -> DataFrame:
     """The merged table: unmatched target rows plus every staged row."""
     cols = target.columns

@@ -66,15 +66,16 @@ def upsert_table(
 ) -> LoadResult:
     """Merge ``staging`` into serving table ``table`` as a new version."""
     key = gold_contract(table).key
-    upsert.check_unique_keys(staging, key, table)
+    stats = upsert.staging_stats(staging, key)
+    if stats["max_repeats"] > 1:
+        raise upsert.RepeatedStagingKey(f"{table}: staging repeats a key; serving table left unchanged")
     target = ensure_serving(spark, store, table)
-    updated = null_safe_join(staging.select(*key), target.select(*key), key, "left_semi").count()
-    staged = staging.count()
-    nulls = upsert.null_key_rows(staging, key).count()
+    existing, updated = upsert.target_stats(target, staging, key, null_safe)
     merged = upsert.merge(target, staging, key, null_safe)
     store.write_version(merged, SERVING, table)
-    total = current_serving(store, table).count()
-    return LoadResult(table, staged, staged - updated, updated, total, nulls)
+    staged = stats["staged_rows"]
+    return LoadResult(table, staged, staged - updated, updated, existing - updated + staged,
+                      stats["null_key_rows"])
 
 
 def load_gold(
