@@ -26,29 +26,38 @@ def page_path(run_date: Column, page_id: Column) -> Column:
     )
 
 
-def landed_objects(spark: SparkSession, landing_dir: str, run_date=None) -> DataFrame:
-    """``object_path, dataset, run_date, actual_bytes`` of every landed object.
+def objects_of(landing: DataFrame, table: str) -> DataFrame:
+    """``object_path, dataset, run_date, actual_bytes`` of the objects in a landing table.
 
     A complaint file's size is the UTF-8 length of its lines plus one line
     end each; a page or vehicle file's size is the UTF-8 length of its body.
     """
-    lines = read_landing(spark, landing_dir, "complaint_lines", run_date)
-    complaints = lines.groupBy(F.col("src_file").alias("object_path"), "run_date").agg(
-        F.sum(F.octet_length("line") + 1).cast("bigint").alias("actual_bytes")
-    ).select("object_path", F.lit("complaints").alias("dataset"), "run_date", "actual_bytes")
-    pages = read_landing(spark, landing_dir, "station_pages", run_date).select(
-        page_path(F.col("run_date"), F.col("page_id")).alias("object_path"),
-        F.lit("stations").alias("dataset"),
-        "run_date",
-        F.octet_length("body").cast("bigint").alias("actual_bytes"),
-    )
-    files = read_landing(spark, landing_dir, "vehicle_files", run_date).select(
+    if table == "complaint_lines":
+        return landing.groupBy(F.col("src_file").alias("object_path"), "run_date").agg(
+            F.sum(F.octet_length("line") + 1).cast("bigint").alias("actual_bytes")
+        ).select("object_path", F.lit("complaints").alias("dataset"), "run_date", "actual_bytes")
+    if table == "station_pages":
+        return landing.select(
+            page_path(F.col("run_date"), F.col("page_id")).alias("object_path"),
+            F.lit("stations").alias("dataset"),
+            "run_date",
+            F.octet_length("body").cast("bigint").alias("actual_bytes"),
+        )
+    return landing.select(
         F.col("file_name").alias("object_path"),
         F.lit("vehicles").alias("dataset"),
         "run_date",
         F.octet_length("body").cast("bigint").alias("actual_bytes"),
     )
-    return complaints.unionByName(pages).unionByName(files)
+
+
+def landed_objects(spark: SparkSession, landing_dir: str, run_date=None) -> DataFrame:
+    """Every landed object of the three dataset landings (see :func:`objects_of`)."""
+    out = None
+    for table in ("complaint_lines", "station_pages", "vehicle_files"):
+        o = objects_of(read_landing(spark, landing_dir, table, run_date), table)
+        out = o if out is None else out.unionByName(o)
+    return out
 
 
 def strip_secrets(params: Column) -> Column:
@@ -77,7 +86,13 @@ def latest_log(log: DataFrame) -> DataFrame:
 def catalog_landings(spark: SparkSession, landing_dir: str, run_date=None) -> DataFrame:
     """One row per landed object with its provenance (``has_log`` false if none)."""
     objects = landed_objects(spark, landing_dir, run_date)
-    logs = latest_log(log_records(spark, landing_dir, run_date))
+    # Log records match by object path whatever run date they carry.
+    logs = latest_log(log_records(spark, landing_dir))
+    return join_catalog(objects, logs)
+
+
+def join_catalog(objects: DataFrame, logs: DataFrame) -> DataFrame:
+    """Landed objects with their latest log record (from :func:`latest_log`)."""
     j = objects.join(logs, "object_path", "left")
     return j.select(
         "object_path", "dataset", "run_date",

@@ -96,3 +96,15 @@ def two_latest_run_dates(spark: SparkSession, landing_dir: str) -> tuple[dt.date
     if len(dates) < 2:
         raise ValueError(f"need two landed run dates under {landing_dir}, found {dates}")
     return dates[-2], dates[-1]
+
+
+# Schemas of the landing tables, for readers that cannot infer them (streams).
+LANDING_SCHEMAS = {
+    "complaint_lines": "src_file string, line_no bigint, run_date date, line string",
+    "station_pages": "page_id bigint, run_date date, fetched_at timestamp, body string",
+    "vehicle_files": "file_name string, run_date date, body string",
+    "landing_log": (
+        "object_path string, dataset string, run_date date, url string, "
+        "downloaded_at timestamp, params map<string,string>, status_code int, bytes_written bigint"
+    ),
+}

@@ -38,7 +38,7 @@ class SnapshotNotFound(LookupError):
     """Raised when a table has no committed snapshot for a run date."""
 
 
-def _version_name() -> str:
+def version_name() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"v={stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -60,7 +60,7 @@ class SnapshotStore:
     def _exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
-    def _subdirs(self, path: str) -> list[str]:
+    def subdirs(self, path: str) -> list[str]:
         if not self._exists(path):
             return []
         fs = self._fs(path)
@@ -77,34 +77,34 @@ class SnapshotStore:
     def date_path(self, layer: str, table: str, run_date: dt.date) -> str:
         return f"{self.table_path(layer, table)}/run_date={run_date.isoformat()}"
 
-    def _committed(self, folder: str) -> list[str]:
+    def committed_versions(self, folder: str) -> list[str]:
         return [
-            v for v in self._subdirs(folder)
+            v for v in self.subdirs(folder)
             if v.startswith("v=") and self._exists(f"{folder}/{v}/{SUCCESS}")
         ]
 
     def _uncommitted(self, folder: str) -> list[str]:
         return [
-            v for v in self._subdirs(folder)
+            v for v in self.subdirs(folder)
             if v.startswith("v=") and not self._exists(f"{folder}/{v}/{SUCCESS}")
         ]
 
     # -- dated tables
     def write(self, df: DataFrame, layer: str, table: str, run_date: dt.date) -> str:
         """Store ``df`` as the snapshot of ``run_date``; returns its folder."""
-        out = f"{self.date_path(layer, table, run_date)}/{_version_name()}"
+        out = f"{self.date_path(layer, table, run_date)}/{version_name()}"
         df.write.mode("errorifexists").parquet(out)
         return out
 
     def current_version(self, layer: str, table: str, run_date: dt.date) -> str | None:
         folder = self.date_path(layer, table, run_date)
-        committed = self._committed(folder)
+        committed = self.committed_versions(folder)
         return f"{folder}/{committed[-1]}" if committed else None
 
     def incomplete_versions(self, layer: str, table: str, run_date: dt.date) -> list[str]:
         """Version folders of a date that never committed (interrupted writes)."""
         folder = self.date_path(layer, table, run_date)
-        newest = self._committed(folder)
+        newest = self.committed_versions(folder)
         newest_name = newest[-1] if newest else ""
         return [f"{folder}/{v}" for v in self._uncommitted(folder) if v > newest_name]
 
@@ -129,8 +129,8 @@ class SnapshotStore:
         """Run dates with a committed snapshot, oldest first."""
         base = self.table_path(layer, table)
         out = []
-        for d in self._subdirs(base):
-            if d.startswith("run_date=") and self._committed(f"{base}/{d}"):
+        for d in self.subdirs(base):
+            if d.startswith("run_date=") and self.committed_versions(f"{base}/{d}"):
                 out.append(dt.date.fromisoformat(d.split("=", 1)[1]))
         return out
 
@@ -152,13 +152,13 @@ class SnapshotStore:
 
     # -- undated tables (serving tables)
     def write_version(self, df: DataFrame, layer: str, table: str) -> str:
-        out = f"{self.table_path(layer, table)}/{_version_name()}"
+        out = f"{self.table_path(layer, table)}/{version_name()}"
         df.write.mode("errorifexists").parquet(out)
         return out
 
     def current_table_version(self, layer: str, table: str) -> str | None:
         folder = self.table_path(layer, table)
-        committed = self._committed(folder)
+        committed = self.committed_versions(folder)
         return f"{folder}/{committed[-1]}" if committed else None
 
     def read_current(
