@@ -49,10 +49,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_string(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The tokens as one array literal, so an expression is built in one call.
+_NULL_TOKEN_ARRAY = "array(" + ", ".join(_sql_string(t) for t in NULL_TOKENS) + ")"
+
+
 def null_tokens(c: Column | str) -> Column:
     """Null when the whole value is one of :data:`NULL_TOKENS`, else unchanged."""
     c = _col(c)
-    return F.when(~c.isin(*NULL_TOKENS), c)
+    return F.when(~F.array_contains(F.expr(_NULL_TOKEN_ARRAY), c), c)
 
 
 def strip_space(c: Column | str) -> Column:

@@ -68,18 +68,22 @@ def landed_run_dates(spark: SparkSession, landing_dir: str) -> list[dt.date]:
     """
     dates = None
     for table in LANDING_TABLES.values():
-        d = read_landing(spark, landing_dir, table).select("run_date").distinct()
+        d = read_landing(spark, landing_dir, table).select("run_date")
         dates = d if dates is None else dates.union(d)
-    rows = dates.distinct().orderBy("run_date").collect()
-    return [r.run_date for r in rows]
+    row = dates.agg(F.array_sort(F.collect_set("run_date")).alias("dates")).first()
+    return list(row.dates)
 
 
 def dataset_run_dates(spark: SparkSession, landing_dir: str) -> dict[str, set[dt.date]]:
     """Run dates present per dataset landing."""
-    out: dict[str, set[dt.date]] = {}
+    tagged = None
     for dataset, table in LANDING_TABLES.items():
-        rows = read_landing(spark, landing_dir, table).select("run_date").distinct().collect()
-        out[dataset] = {r.run_date for r in rows}
+        d = read_landing(spark, landing_dir, table).select(F.lit(dataset).alias("dataset"), "run_date")
+        tagged = d if tagged is None else tagged.union(d)
+    rows = tagged.groupBy("dataset").agg(F.collect_set("run_date").alias("dates")).collect()
+    out: dict[str, set[dt.date]] = {d: set() for d in LANDING_TABLES}
+    for r in rows:
+        out[r.dataset] = set(r.dates)
     return out
 
 
