@@ -130,3 +130,58 @@ def landing_integrity(spark: SparkSession, landing_dir: str) -> DataFrame:
         size_ok.alias("size_ok"),
     )
     return out.where(~F.col("landed") | (F.col("log_records") != 1) | ~F.col("size_ok"))
+
+
+# Reference SQL (DuckDB dialect) over the landing tables registered as views
+# under their own names: objects whose metadata is missing, repeated or of
+# the wrong size.
+LANDING_INTEGRITY_SQL = """
+WITH objects AS (
+    SELECT src_file AS object_path, CAST(sum(strlen(line) + 1) AS BIGINT) AS actual_bytes
+    FROM complaint_lines GROUP BY src_file
+    UNION ALL
+    SELECT 'stations/run_date=' || strftime(run_date, '%Y-%m-%d') || '/page_' || CAST(page_id AS VARCHAR) || '.json',
+           CAST(strlen(body) AS BIGINT)
+    FROM station_pages
+    UNION ALL
+    SELECT file_name, CAST(strlen(body) AS BIGINT) FROM vehicle_files
+),
+logs AS (
+    SELECT object_path, count(*) AS log_records, min(bytes_written) AS lo, max(bytes_written) AS hi
+    FROM landing_log GROUP BY object_path
+),
+joined AS (
+    SELECT coalesce(o.object_path, l.object_path) AS object_path,
+           o.object_path IS NOT NULL AS landed,
+           CAST(coalesce(l.log_records, 0) AS BIGINT) AS log_records,
+           o.actual_bytes,
+           coalesce(o.object_path IS NOT NULL AND l.log_records > 0
+                    AND l.lo = o.actual_bytes AND l.hi = o.actual_bytes, false) AS size_ok
+    FROM objects o FULL OUTER JOIN logs l ON o.object_path = l.object_path
+)
+SELECT * FROM joined WHERE NOT landed OR log_records <> 1 OR NOT size_ok
+"""
+
+# Reference SQL (DuckDB dialect): every landed object with its latest log
+# record, parameters without the api_key entry.
+CATALOG_LANDINGS_SQL = """
+WITH objects AS (
+    SELECT DISTINCT src_file AS object_path, 'complaints' AS dataset, run_date FROM complaint_lines
+    UNION ALL
+    SELECT 'stations/run_date=' || strftime(run_date, '%Y-%m-%d') || '/page_' || CAST(page_id AS VARCHAR) || '.json',
+           'stations', run_date
+    FROM station_pages
+    UNION ALL
+    SELECT file_name, 'vehicles', run_date FROM vehicle_files
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY object_path
+        ORDER BY downloaded_at DESC, bytes_written DESC, status_code DESC, url DESC) AS rn
+    FROM landing_log
+)
+SELECT o.object_path, o.dataset, o.run_date, r.url, r.downloaded_at,
+       map_from_entries(list_filter(map_entries(r.params), lambda e: e.key <> 'api_key')) AS params,
+       r.status_code, r.bytes_written, r.object_path IS NOT NULL AS has_log
+FROM objects o LEFT JOIN ranked r ON r.object_path = o.object_path AND r.rn = 1
+"""
