@@ -59,3 +59,29 @@ def test_compact_date(spark):
 ])
 def test_snake_name(spark, raw, clean):
     assert apply(spark, snake_name, [raw]) == [clean]
+
+
+def test_to_int64_agrees_with_exact_decimals(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tests import bruteforce as B
+
+    digits = st.text("0123456789", min_size=0, max_size=22)
+    literal = st.builds(
+        lambda sign, i, dot, f, e: f"{sign}{i}{dot}{f}{e}",
+        st.sampled_from(["", "+", "-"]), digits, st.sampled_from(["", "."]), digits,
+        st.one_of(st.just(""), st.integers(-25, 25).map(lambda x: f"e{x}")),
+    )
+    seen: list[str] = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(literal)
+    def collect(v):
+        seen.append(v)
+
+    collect()
+    values = seen + ["1.0000000000000000001", "1200e-2", "1201e-2", "0.000e30", "9223372036854775807.0",
+                     "92233720368547758070e-1", "1e18", "1e19", "-9223372036854775808"]
+    got = apply(spark, C.to_int64, values)
+    assert got == [B.to_int(v) for v in values]

@@ -82,17 +82,36 @@ def upper_key(c: Column | str) -> Column:
     return F.upper(_col(c))
 
 
+def _is_whole(t: Column) -> Column:
+    """Whether a decimal literal denotes a whole number, decided on its digits.
+
+    With mantissa digits ``d`` (integer and fraction digits together), ``f``
+    fraction digits and exponent ``e``, the value is ``d * 10**(e - f)``.
+    Stripping the ``z`` trailing zeros of ``d`` leaves it whole exactly when
+    nothing is left or ``e - f + z >= 0``.  No rounding is involved.
+    """
+    parts = r"^[+-]?(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?$"
+    int_digits = F.regexp_extract(t, parts, 1)
+    frac_digits = F.regexp_extract(t, parts, 2)
+    exponent = F.regexp_extract(t, parts, 3)
+    digits = F.concat(int_digits, frac_digits)
+    stripped = F.regexp_replace(digits, "0+$", "")
+    zeros = F.length(digits) - F.length(stripped)
+    exp = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int"))
+    return (stripped == "") | ((exp - F.length(frac_digits) + zeros) >= 0)
+
+
 def to_int64(c: Column | str) -> Column:
     """Whole decimal numbers to BIGINT; everything else to null.
 
     ``'12'``, ``' 12 '``, ``'12.0'``, ``'1e3'``, ``'+5'`` and ``'007'`` are
     accepted.  ``'12.5'``, ``'inf'``, ``'1,000'`` and values beyond 64 bits
-    give null.  The exact decimal route keeps values above 2**53 intact.
+    give null.  Wholeness is decided on the digits and the value goes
+    through an exact decimal, so values above 2**53 stay intact.
     """
     t = strip_space(c)
-    d = t.try_cast("decimal(38,18)")
-    whole = F.when(t.rlike(_DECIMAL) & (d == F.floor(d)), d.try_cast("bigint"))
-    return whole
+    value = t.try_cast("decimal(38,0)").try_cast("bigint")
+    return F.when(t.rlike(_DECIMAL) & _is_whole(t), value)
 
 
 def to_double(c: Column | str) -> Column:
