@@ -469,7 +469,7 @@ def catalog_landings(spark: SparkSession, landing_dir: str) -> DataFrame:
     catalog = cat.catalog_landings(spark, landing_dir)
     for d in landed_run_dates(spark, landing_dir):
         report.save_catalog(store, catalog, d)
-    return store.read_all(report.CATALOG_LAYER, report.CATALOG_TABLE).select(
+    return store.read_all(report.CATALOG_LAYER, report.CATALOG_TABLE, report.CATALOG_SCHEMA).select(
         "object_path", "dataset", "run_date", "url", "downloaded_at", "params",
         "status_code", "bytes_written", "has_log",
     )

@@ -29,8 +29,14 @@ def save_catalog(store: SnapshotStore, catalog: DataFrame, run_date: dt.date) ->
     return store.write(rows, CATALOG_LAYER, CATALOG_TABLE, run_date)
 
 
+CATALOG_SCHEMA = (
+    "object_path string, dataset string, url string, downloaded_at timestamp, "
+    "params map<string,string>, status_code int, bytes_written bigint, has_log boolean"
+)
+
+
 def read_catalog(store: SnapshotStore, run_date: dt.date) -> DataFrame:
-    return store.read(CATALOG_LAYER, CATALOG_TABLE, run_date)
+    return store.read(CATALOG_LAYER, CATALOG_TABLE, run_date, CATALOG_SCHEMA)
 
 
 def _top_rates(rates: Column, k: int = 8) -> Column:

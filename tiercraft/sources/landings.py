@@ -37,8 +37,12 @@ def read_landing(
     table: str,
     run_date: dt.date | str | None = None,
 ) -> DataFrame:
-    """Read one landing table, optionally for a single run date."""
-    df = spark.read.parquet(landing_path(landing_dir, table))
+    """Read one landing table, optionally for a single run date.
+
+    The landing schemas are fixed, so they are given to the reader rather
+    than inferred from file footers.
+    """
+    df = spark.read.schema(LANDING_SCHEMAS[table]).parquet(landing_path(landing_dir, table))
     if run_date is not None:
         df = df.where(F.col("run_date") == F.lit(as_date(run_date)))
     return df
