@@ -105,3 +105,24 @@ def test_quoted_fields_and_broken_quotes(spark):
             assert got[n][1] == fields
         elif status == "bad_quote":
             assert broken
+
+
+def test_width_comes_from_first_non_blank_record(spark):
+    # Made-up files: one starts with blank lines, one has a single line.
+    data = [("g", 1, ""), ("g", 2, ""), ("g", 3, "a\tb\tc"), ("g", 4, "a\tb\tc\td"), ("g", 5, "a"),
+            ("h", 7, "x\ty"), ("h", 8, "x\ty\tz")]
+    df = spark.createDataFrame([(f, n, LATEST, line) for f, n, line in data],
+                               "src_file string, line_no bigint, run_date date, line string")
+    got = {(r.src_file, r.line_no): r.status for r in complaint_file.classify_lines(df).collect()}
+    assert got == {("g", 1): "blank", ("g", 2): "blank", ("g", 3): "kept", ("g", 4): "too_wide",
+                   ("g", 5): "kept", ("h", 7): "kept", ("h", 8): "too_wide"}
+    many = {(r.src_file, r.line_no): r.status for r in complaint_file.classify_lines(df, max_broadcast_files=1).collect()}
+    assert many == got
+
+
+def test_first_lines_are_fetched_with_a_pushed_filter(spark, data_root, capsys):
+    lines = read_landing(spark, f"{data_root}/sf0.01", "complaint_lines", LATEST)
+    wanted = spark.createDataFrame([("f", 1)], "src_file string, line_no bigint")
+    lines.where(F.col("line_no").isin([1])).join(F.broadcast(wanted), ["src_file", "line_no"]).explain()
+    text = capsys.readouterr().out
+    assert "EqualTo(line_no,1)" in text or "In(line_no, [1])" in text
