@@ -2,7 +2,7 @@
 
 Each function maps a ``Column`` to a ``Column`` and is built only from Spark's
 built-in expressions, so it stays inside whole-stage code generation.  The
-rules mirror how the upstream files are meant to be read:
+rules follow how the source files are written:
 
 * delimited text carries null-like tokens that must become nulls;
 * text attributes are trimmed of every kind of white space;

@@ -132,7 +132,7 @@ def landing_integrity(spark: SparkSession, landing_dir: str) -> DataFrame:
     return out.where(~F.col("landed") | (F.col("log_records") != 1) | ~F.col("size_ok"))
 
 
-# Reference SQL (DuckDB dialect) over the landing tables registered as views
+# Equivalent SQL (DuckDB dialect) over the landing tables registered as views
 # under their own names: objects whose metadata is missing, repeated or of
 # the wrong size.
 LANDING_INTEGRITY_SQL = """
@@ -162,7 +162,7 @@ joined AS (
 SELECT * FROM joined WHERE NOT landed OR log_records <> 1 OR NOT size_ok
 """
 
-# Reference SQL (DuckDB dialect): every landed object with its latest log
+# Equivalent SQL (DuckDB dialect): every landed object with its latest log
 # record, parameters without the api_key entry.
 CATALOG_LANDINGS_SQL = """
 WITH objects AS (

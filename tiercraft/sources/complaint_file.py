@@ -5,7 +5,7 @@ with a double quote is quoted: it runs to the next lone quote, may contain
 tabs, and ``""`` inside it stands for one quote.  Quotes elsewhere are
 literal.  The first record of a file fixes the width of that file.
 
-Skipped records, as the upstream reader skips them:
+Skipped records:
 
 * blank lines;
 * records wider than the file's first record (``too_wide``);

@@ -1,6 +1,6 @@
 """Landing raw downloads: ZIP archives, text, CSV and JSON files.
 
-The upstream sources publish a ZIP of the tab-separated complaint file, a ZIP
+The data publishers ship a ZIP of the tab-separated complaint file, a ZIP
 holding the fuel-economy CSV, and JSON pages from the station API.  These
 readers turn such files into the landing tables the rest of the library
 reads, so everything downstream stays the same:
