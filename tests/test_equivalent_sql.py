@@ -1,7 +1,6 @@
 """Jobs compared with equivalent SQL, run by DuckDB over the same tables."""
 
 import duckdb
-import pytest
 
 from tests.conftest import as_rows
 from tiercraft.sources import catalog as cat

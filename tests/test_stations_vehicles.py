@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import bruteforce as B
 from tests.conftest import LATEST, PREVIOUS, as_expected, as_rows

@@ -1,4 +1,4 @@
-"""Join helpers: null-safe key joins and size-checked broadcasts."""
+"""Join helpers: null-safe key joins."""
 
 from __future__ import annotations
 
@@ -33,19 +33,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how in ("left_anti", "left_semi", "anti", "semi", "leftanti", "leftsemi"):
         return joined
     return joined.drop(*[f"__r_{k}" for k in keys])
-
-
-def broadcast_if_small(small: DataFrame, max_rows: int) -> DataFrame:
-    """``small`` computed once and broadcast when it has at most ``max_rows`` rows.
-
-    At most ``max_rows + 1`` rows are fetched to check the size; a frame
-    within the bound is rebuilt from them and marked for broadcast, so the
-    join reads the big side once without a shuffle.  A larger frame is
-    returned as it is and the join falls back to a shuffle join, where
-    adaptive execution splits skewed keys.
-    """
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        spark = small.sparkSession
-        return F.broadcast(spark.createDataFrame(rows, small.schema))
-    return small

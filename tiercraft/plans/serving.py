@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from tiercraft.contracts import GOLD, gold_contract
 from tiercraft.operators import upsert
-from tiercraft.operators.joins import null_safe_join
 from tiercraft.plans.gold import read_gold
 from tiercraft.sources.snapshots import SnapshotStore
 

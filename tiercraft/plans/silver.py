@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from tiercraft.contracts import (
     COMPLAINT_FIELD_POSITIONS,
-    COMPLAINTS,
     STATIONS,
     VEHICLES,
     TableContract,
