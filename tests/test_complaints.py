@@ -126,3 +126,31 @@ def test_first_lines_are_fetched_with_a_pushed_filter(spark, data_root, capsys):
     lines.where(F.col("line_no").isin([1])).join(F.broadcast(wanted), ["src_file", "line_no"]).explain()
     text = capsys.readouterr().out
     assert "EqualTo(line_no,1)" in text or "In(line_no, [1])" in text
+
+
+def test_tokenizer_agrees_with_character_scan(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    lines: list[str] = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.text(alphabet='ab"\t ', min_size=1, max_size=14))
+    def collect(line):
+        lines.append(line)
+
+    collect()
+    head = "h\th\th\th"
+    rows = [("f", 1, LATEST, head)] + [("f", i + 2, LATEST, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "src_file string, line_no bigint, run_date date, line string")
+    got = {r.line_no: (r.status, r.fields) for r in complaint_file.classify_lines(df).collect()}
+    for i, line in enumerate(lines):
+        fields, broken = B.tokenize(line)
+        if len(fields) > 4:
+            want = ("too_wide", None)
+        elif broken:
+            want = ("bad_quote", None)
+        else:
+            want = ("kept", fields)
+        status, parsed = got[i + 2]
+        assert (status, parsed if status == "kept" else None) == want, repr(line)

@@ -126,3 +126,36 @@ def test_missing_contract_column_stops_ingest(spark, scratch):
     with pytest.raises(ValueError, match=r"\[SCHEMA\] silver_vehicles: missing required columns: \['comb08'\]"):
         silver.ingest(spark, store, folder, "vehicles", LATEST)
     assert not store.has("silver", "vehicles", LATEST)
+
+
+def test_csv_splitter_agrees_with_csv_module(spark):
+    import csv
+    import io
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    field = st.text(alphabet='ab,"\n ', max_size=6)
+    files: list[str] = []
+
+    @settings(max_examples=60, deadline=None)
+    @given(st.lists(st.lists(field, min_size=3, max_size=3), min_size=1, max_size=5),
+           st.sampled_from(["\n", "\r\n"]))
+    def collect(rows, end):
+        out = io.StringIO()
+        w = csv.writer(out, lineterminator=end)
+        w.writerow(["c1", "c 2", "c3"])
+        w.writerows(rows)
+        files.append(out.getvalue())
+
+    collect()
+    df = spark.createDataFrame([(f"v/{i}.csv", LATEST, body) for i, body in enumerate(files)],
+                               "file_name string, run_date date, body string")
+    got = {}
+    for r in vehicle_csv.record_values(vehicle_csv.scan_records(df)).collect():
+        got.setdefault(r.file_name, []).append((r.rec_no, r.vals))
+    for i, body in enumerate(files):
+        recs = [r for r in csv.reader(io.StringIO(body, newline="")) if r]
+        header, rows = recs[0], recs[1:]
+        want = [(n, dict(zip(header, row))) for n, row in enumerate(rows, start=1)]
+        assert sorted(got.get(f"v/{i}.csv", []), key=lambda x: x[0]) == want, repr(body)
