@@ -148,3 +148,11 @@ def test_missing_silver_snapshot_fails_gold(spark, scratch):
     store = SnapshotStore(spark, scratch)
     with pytest.raises(SnapshotNotFound):
         gold.build_gold(spark, store, LATEST)
+
+
+def test_duplicate_rows_counts_null_keys_as_one(spark):
+    from tiercraft.operators.dedup import duplicate_rows
+
+    df = spark.createDataFrame([("a",), ("a",), (None,), (None,), (None,), ("b",)], "k string")
+    assert duplicate_rows(df, ["k"]).first().duplicate_rows == 3
+    assert duplicate_rows(df.limit(0), ["k"]).first().duplicate_rows == 0

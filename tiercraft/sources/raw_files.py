@@ -81,12 +81,15 @@ def complaint_lines_from_files(
 
 
 def _member_batches(batches: Iterator[pa.RecordBatch], run_date: dt.date, suffixes: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """The first member of each archive ending in ``suffixes``; none is an error."""
     for batch in batches:
         names, bodies = [], []
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            for member, stream in _open_members(path, content, suffixes):
-                names.append(member)
-                bodies.append(stream.read().decode("utf-8"))
+            member = next(_open_members(path, content, suffixes), None)
+            if member is None:
+                raise ValueError(f"{path}: no member ending in {suffixes}")
+            names.append(member[0])
+            bodies.append(member[1].read().decode("utf-8"))
         yield pa.RecordBatch.from_arrays(
             [pa.array(names, pa.string()), pa.array([run_date] * len(names), pa.date32()), pa.array(bodies, pa.string())],
             names=["file_name", "run_date", "body"],
@@ -94,7 +97,7 @@ def _member_batches(batches: Iterator[pa.RecordBatch], run_date: dt.date, suffix
 
 
 def vehicle_files_from_files(spark: SparkSession, path: str, run_date: dt.date) -> DataFrame:
-    """Landing rows of every CSV file (plain or the ``.csv`` members of a ZIP)."""
+    """Landing rows of every CSV file (plain, or the first ``.csv`` member of a ZIP)."""
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(lambda it: _member_batches(it, run_date, (".csv",)), FILES_SCHEMA)
 
