@@ -148,3 +148,17 @@ def test_load_and_report(spark, store):
     saved = open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".json")][0]).read()
     assert "not-a-real-key" not in saved
     assert '"output"' in saved
+
+
+def test_resume_redoes_an_interrupted_rewrite(spark, landing, tmp_path):
+    s = SnapshotStore(spark, str(tmp_path / "warehouse"))
+    first = {(t.layer, t.table_name): t.rows for t in refresh.refresh_run_date(spark, s, landing, D)}
+    assert refresh.incomplete_steps(s, D) == {"silver": [], "gold": []}
+    # A rerun of the station ingest that stopped before its commit marker.
+    path = s.write(silver.silver_frame(spark, landing, "stations", D).limit(1), "silver", "stations", D)
+    os.remove(path.removeprefix("file:") + "/_SUCCESS")
+    assert silver.read_silver(s, "stations", D).count() == 3
+    assert refresh.incomplete_steps(s, D) == {"silver": ["stations"], "gold": ["all"]}
+    resumed = {(t.layer, t.table_name): t.rows for t in refresh.resume_run_date(spark, s, landing, D)}
+    assert resumed == first
+    assert refresh.incomplete_steps(s, D) == {"silver": [], "gold": []}

@@ -134,3 +134,12 @@ def compact_date(c: Column | str) -> Column:
     """Exactly eight digits forming a valid ``YYYYMMDD`` date, else null."""
     c = _col(c)
     return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+
+
+def unquote_field(x: Column) -> Column:
+    """A field without its enclosing double quotes, inner ``""`` undoubled.
+
+    Fields that do not start with a quote are returned unchanged.
+    """
+    inner = x.substr(F.lit(2), F.length(x) - 2)
+    return F.when(x.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)

@@ -5,8 +5,9 @@ its gold snapshots.  Every write goes to a new snapshot version, so a rerun
 replaces that date only and other dates stay untouched.
 
 ``resume_run_date`` finishes a refresh that stopped part-way.  A step is
-redone when its outputs are missing, or older than the outputs they derive
-from; versions that never committed stay invisible and are superseded.
+redone when its outputs are missing, older than the outputs they derive
+from, or have a newer version that never committed (a write that stopped
+midway); such versions stay invisible and are superseded.
 Since each step is a pure function of its inputs, the end state equals one
 uninterrupted refresh.
 """
@@ -80,7 +81,10 @@ def incomplete_steps(store: SnapshotStore, run_date: dt.date) -> dict[str, list[
     for d in DATASETS:
         snap = store.current_version("silver", d, run_date)
         audit = store.current_version("audit", f"silver_{d}", run_date)
-        if snap is None or audit is None or _version(audit) < _version(snap):
+        interrupted = store.incomplete_versions("silver", d, run_date) or store.incomplete_versions(
+            "audit", f"silver_{d}", run_date
+        )
+        if snap is None or audit is None or _version(audit) < _version(snap) or interrupted:
             redo_silver.append(d)
         else:
             newest_silver = max(newest_silver, _version(snap))
@@ -89,7 +93,7 @@ def incomplete_steps(store: SnapshotStore, run_date: dt.date) -> dict[str, list[
         sizes = store.current_version("audit", "gold_sizes", run_date)
         for g in GOLD:
             snap = store.current_version("gold", g.name, run_date)
-            if snap is None or _version(snap) < newest_silver:
+            if snap is None or _version(snap) < newest_silver or store.incomplete_versions("gold", g.name, run_date):
                 redo_gold = True
         if sizes is None or any(
             _version(sizes) < _version(store.current_version("gold", g.name, run_date))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercraft.contracts import COMPLAINT_FIELD_POSITIONS
-from tiercraft.functions.cleaning import null_tokens
+from tiercraft.functions.cleaning import null_tokens, unquote_field
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^\t"][^\t]*+|)'
@@ -41,12 +41,6 @@ _FIELD_TOKEN = rf"\t({_QUOTED}(?=\t|$)|[^\t]*+)"
 _LOOSE_TOKEN = r'\t(?:"(?:[^"]++|"")*+"?[^\t]*+|[^\t]*+)'
 
 
-def _unquote(x: Column) -> Column:
-    """Strip the enclosing quotes of a quoted field and undouble inner quotes."""
-    inner = x.substr(F.lit(2), F.length(x) - 2)
-    return F.when(x.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
-
-
 def tokenize_lines(lines: DataFrame) -> DataFrame:
     """Add ``blank``, ``well_formed``, ``n_fields`` and ``fields`` to raw lines.
 
@@ -61,7 +55,7 @@ def tokenize_lines(lines: DataFrame) -> DataFrame:
     ).otherwise(F.size(F.split(line, "\t", -1)))
     fields = F.when(~quoted, F.split(line, "\t", -1)).when(
         well_formed,
-        F.transform(F.regexp_extract_all(tabbed, F.lit(_FIELD_TOKEN), 1), _unquote),
+        F.transform(F.regexp_extract_all(tabbed, F.lit(_FIELD_TOKEN), 1), unquote_field),
     )
     return lines.select(
         "*",

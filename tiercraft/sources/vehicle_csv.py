@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiercraft.functions.cleaning import unquote_field
 from tiercraft.functions.naming import alias_name, snake_name
 
 # One non-empty record: unquoted text up to a line end, or quoted sections
@@ -20,15 +21,10 @@ _RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+"?)++'
 _FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
-def _unquote(x: Column) -> Column:
-    inner = x.substr(F.lit(2), F.length(x) - 2)
-    return F.when(x.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
-
-
 def split_fields(record: Column) -> Column:
     """Field texts of one record with quoting removed."""
     return F.transform(
-        F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1), _unquote
+        F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1), unquote_field
     )
 
 
