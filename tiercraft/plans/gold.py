@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tiercraft.contracts import GOLD, gold_contract
 from tiercraft.operators import aggregates as A
+from tiercraft.plans.concurrent import run_all
 from tiercraft.plans.silver import read_silver
 from tiercraft.sources.snapshots import SnapshotStore
 
@@ -78,22 +79,18 @@ def build_gold(
         }[t]
     silver = {d: read_silver(store, d, run_date) for d in ("complaints", "stations", "vehicles") if d in needs}
 
-    sizes: list[GoldSize] = []
+    first: dict[str, DataFrame] = {}
     if "complaints_by_make_model_year" in wanted or "vehicle_trends" in wanted:
-        a1 = _write_counted(
-            store, A.complaints_by_make_model_year(silver["complaints"]),
-            "complaints_by_make_model_year", run_date,
-        )
-        if "complaints_by_make_model_year" in wanted:
-            sizes.append(a1)
+        first["complaints_by_make_model_year"] = A.complaints_by_make_model_year(silver["complaints"])
     if "stations_by_state_fuel" in wanted:
-        sizes.append(_write_counted(
-            store, A.stations_by_state_fuel(silver["stations"]), "stations_by_state_fuel", run_date
-        ))
+        first["stations_by_state_fuel"] = A.stations_by_state_fuel(silver["stations"])
     if "fuel_economy_by_make_year" in wanted:
-        sizes.append(_write_counted(
-            store, A.fuel_economy_by_make_year(silver["vehicles"]), "fuel_economy_by_make_year", run_date
-        ))
+        first["fuel_economy_by_make_year"] = A.fuel_economy_by_make_year(silver["vehicles"])
+    # The first three tables are independent and written together.
+    written = run_all([
+        (lambda t=t, df=df: _write_counted(store, df, t, run_date)) for t, df in first.items()
+    ])
+    sizes = [s for s in written if s.gold_table in wanted]
     if "vehicle_trends" in wanted:
         counts = read_gold(store, "complaints_by_make_model_year", run_date).select(
             *A.MODEL_KEY, "complaint_count"

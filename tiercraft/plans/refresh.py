@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tiercraft.contracts import GOLD
 from tiercraft.plans import gold, silver
+from tiercraft.plans.concurrent import run_all
 from tiercraft.sources.landings import dataset_run_dates
 from tiercraft.sources.snapshots import SnapshotStore
 
@@ -43,11 +44,11 @@ RESULT_SCHEMA = T.StructType([
 
 
 def refresh_silver(spark, store, landing_dir, run_date, datasets=DATASETS) -> list[TableWritten]:
-    out = []
-    for d in datasets:
-        a = silver.ingest(spark, store, landing_dir, d, run_date)
-        out.append(TableWritten("silver", d, a.silver_rows))
-    return out
+    """Ingest the given datasets of one run date, submitted together."""
+    audits = run_all([
+        (lambda d=d: silver.ingest(spark, store, landing_dir, d, run_date)) for d in datasets
+    ])
+    return [TableWritten("silver", a.dataset, a.silver_rows) for a in audits]
 
 
 def refresh_gold(spark, store, run_date, tables=None) -> list[TableWritten]:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tiercraft.contracts import GOLD, gold_contract
 from tiercraft.operators import upsert
+from tiercraft.plans.concurrent import run_all
 from tiercraft.plans.gold import read_gold
 from tiercraft.sources.snapshots import SnapshotStore
 
@@ -81,11 +82,10 @@ def load_gold(
     spark: SparkSession, store: SnapshotStore, run_date: dt.date, null_safe: bool = True
 ) -> list[LoadResult]:
     """Upsert the four gold snapshots of ``run_date`` into their serving tables."""
-    out = []
-    for g in GOLD:
-        staging = read_gold(store, g.name, run_date)
-        out.append(upsert_table(spark, store, g.name, staging, null_safe))
-    return out
+    return run_all([
+        (lambda g=g: upsert_table(spark, store, g.name, read_gold(store, g.name, run_date), null_safe))
+        for g in GOLD
+    ])
 
 
 def serving_sizes(spark: SparkSession, store: SnapshotStore) -> DataFrame:
