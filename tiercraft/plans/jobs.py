@@ -22,6 +22,7 @@ from tiercraft.operators import aggregates as A
 from tiercraft.operators import approx, compare, quality
 from tiercraft.operators.dedup import keep_first
 from tiercraft.plans import gold, refresh, report, serving, silver
+from tiercraft.plans.concurrent import run_all
 from tiercraft.session import new_workspace
 from tiercraft.sources import catalog as cat
 from tiercraft.sources import complaint_file, station_pages, vehicle_csv
@@ -351,11 +352,15 @@ def backfill_run_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "run_date date, layer string, table_name string, rows bigint")
 
 
+def _trends_for(spark: SparkSession, store: SnapshotStore, landing_dir: str, d: dt.date) -> None:
+    """Silver complaints and vehicles, then vehicle_trends, for one run date."""
+    refresh.refresh_silver(spark, store, landing_dir, d, ("complaints", "vehicles"))
+    gold.build_gold(spark, store, d, ("vehicle_trends",))
+
+
 def trends_across_run_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
     store = _store(spark, "trends_across_run_dates")
-    for d in landed_run_dates(spark, landing_dir):
-        refresh.refresh_silver(spark, store, landing_dir, d, ("complaints", "vehicles"))
-        gold.build_gold(spark, store, d, ("vehicle_trends",))
+    run_all([(lambda d=d: _trends_for(spark, store, landing_dir, d)) for d in landed_run_dates(spark, landing_dir)])
     return store.read_all("gold", "vehicle_trends", gold.gold_contract("vehicle_trends").schema)
 
 
@@ -363,10 +368,13 @@ def reconcile_complaint_counts(spark: SparkSession, landing_dir: str) -> DataFra
     """Complaint totals per run date from raw records through silver to gold."""
     store = _store(spark, "reconcile_complaint_counts")
     dates = sorted({r.run_date for r in _lines(spark, landing_dir).select("run_date").distinct().collect()})
-    frames = []
-    for d in dates:
+    def build(d: dt.date) -> None:
         refresh.refresh_silver(spark, store, landing_dir, d, ("complaints", "vehicles"))
         gold.build_gold(spark, store, d, ("complaints_by_make_model_year", "vehicle_trends"))
+
+    run_all([(lambda d=d: build(d)) for d in dates])
+    frames = []
+    for d in dates:
         audit = silver.read_audit(store, "complaints", d).select(F.col("parsed_rows").alias("kept_records"))
         keys = silver.read_silver(store, "complaints", d).agg(F.count("odi_number").alias("silver_keys"))
         g = gold.read_gold(store, "complaints_by_make_model_year", d).agg(
@@ -396,8 +404,7 @@ def reconcile_complaint_counts(spark: SparkSession, landing_dir: str) -> DataFra
 def snapshot_diff_complaints(spark: SparkSession, landing_dir: str) -> DataFrame:
     old, new = two_latest_run_dates(spark, landing_dir)
     store = _store(spark, "snapshot_diff_complaints")
-    for d in (old, new):
-        silver.ingest(spark, store, landing_dir, "complaints", d)
+    run_all([(lambda d=d: silver.ingest(spark, store, landing_dir, "complaints", d)) for d in (old, new)])
     return compare.snapshot_changes(
         silver.read_silver(store, "complaints", old),
         silver.read_silver(store, "complaints", new),
@@ -408,9 +415,7 @@ def snapshot_diff_complaints(spark: SparkSession, landing_dir: str) -> DataFrame
 def trend_changes_between_runs(spark: SparkSession, landing_dir: str) -> DataFrame:
     old, new = two_latest_run_dates(spark, landing_dir)
     store = _store(spark, "trend_changes_between_runs")
-    for d in (old, new):
-        refresh.refresh_silver(spark, store, landing_dir, d, ("complaints", "vehicles"))
-        gold.build_gold(spark, store, d, ("vehicle_trends",))
+    run_all([(lambda d=d: _trends_for(spark, store, landing_dir, d)) for d in (old, new)])
     return compare.trend_changes(
         gold.read_gold(store, "vehicle_trends", old), gold.read_gold(store, "vehicle_trends", new)
     )
@@ -440,17 +445,15 @@ def merge_upsert_trends(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Upsert the latest vehicle_trends into a serving table holding the previous one."""
     old, new = two_latest_run_dates(spark, landing_dir)
     store = _store(spark, "merge_upsert_trends")
+    run_all([(lambda d=d: _trends_for(spark, store, landing_dir, d)) for d in (old, new)])
     for d in (old, new):
-        refresh.refresh_silver(spark, store, landing_dir, d, ("complaints", "vehicles"))
-        gold.build_gold(spark, store, d, ("vehicle_trends",))
         serving.upsert_table(spark, store, "vehicle_trends", gold.read_gold(store, "vehicle_trends", d))
     return serving.current_serving(store, "vehicle_trends")
 
 
 def _load_two_dates(spark: SparkSession, landing_dir: str, store: SnapshotStore):
     old, new = two_latest_run_dates(spark, landing_dir)
-    for d in (old, new):
-        refresh.refresh_run_date(spark, store, landing_dir, d)
+    run_all([(lambda d=d: refresh.refresh_run_date(spark, store, landing_dir, d)) for d in (old, new)])
     serving.load_gold(spark, store, old)
     return old, new
 
