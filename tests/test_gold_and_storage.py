@@ -156,3 +156,19 @@ def test_duplicate_rows_counts_null_keys_as_one(spark):
     df = spark.createDataFrame([("a",), ("a",), (None,), (None,), (None,), ("b",)], "k string")
     assert duplicate_rows(df, ["k"]).first().duplicate_rows == 3
     assert duplicate_rows(df.limit(0), ["k"]).first().duplicate_rows == 0
+
+
+def test_concurrent_dates_keep_their_own_audits(spark, data_root, scratch):
+    from tiercraft.plans.concurrent import run_all
+
+    landing = f"{data_root}/sf0.01"
+    store = SnapshotStore(spark, scratch)
+    dates = [PREVIOUS, LATEST]
+    run_all([(lambda d=d: refresh.refresh_run_date(spark, store, landing, d)) for d in dates])
+    for d in dates:
+        for t in refresh.stored_sizes(store, d):
+            read = silver.read_silver if t.layer == "silver" else gold.read_gold
+            assert read(store, t.table_name, d).count() == t.rows, (d, t)
+        rows, parsed, entering, dropped = B.silver_complaints(landing, d)
+        a = silver.read_audit(store, "complaints", d).first()
+        assert (a.parsed_rows, a.silver_rows) == (parsed, len(rows))

@@ -10,6 +10,7 @@ grouping the silver complaints a second time.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,7 +39,7 @@ SIZES_SCHEMA = T.StructType([
 
 
 def _write_counted(store: SnapshotStore, df: DataFrame, table: str, run_date: dt.date) -> GoldSize:
-    obs = Observation(f"gold_{table}")
+    obs = Observation(f"gold_{table}_{run_date.isoformat()}_{uuid.uuid4().hex}")
     contract = gold_contract(table)
     out = df.select(*contract.columns).observe(obs, F.count(F.lit(1)).alias("rows"))
     path = store.write(out, "gold", table, run_date)

@@ -14,6 +14,7 @@ Each dataset goes through the same steps, driven by its contract:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -295,7 +296,8 @@ def ingest(
         typed_rows(spark, landing_dir, dataset, run_date), dataset, drop_invalid_keys=False
     )
     kept = F.col(VALID_ROWS) > 0
-    obs = Observation(f"silver_{dataset}")
+    # A unique name: ingests of other dates may run at the same time.
+    obs = Observation(f"silver_{dataset}_{run_date.isoformat()}_{uuid.uuid4().hex}")
     metrics = [
         F.coalesce(F.sum(ROWS), F.lit(0)).cast("bigint").alias("parsed_rows"),
         F.coalesce(F.sum(VALID_ROWS), F.lit(0)).cast("bigint").alias("valid_rows"),
