@@ -154,3 +154,12 @@ def test_tokenizer_agrees_with_character_scan(spark):
             want = ("kept", fields)
         status, parsed = got[i + 2]
         assert (status, parsed if status == "kept" else None) == want, repr(line)
+
+
+def test_repeated_first_line_does_not_repeat_rows(spark):
+    # Made-up file whose first line was landed twice.
+    data = [("f", 1, "a\tb"), ("f", 1, "a\tb"), ("f", 2, "c\td"), ("f", 3, "c\td\te")]
+    df = spark.createDataFrame([(f, n, LATEST, line) for f, n, line in data],
+                               "src_file string, line_no bigint, run_date date, line string")
+    got = sorted((r.line_no, r.status) for r in complaint_file.classify_lines(df).collect())
+    assert got == [(1, "kept"), (1, "kept"), (2, "kept"), (3, "too_wide")]

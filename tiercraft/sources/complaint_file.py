@@ -91,7 +91,7 @@ def first_record_widths(lines: DataFrame, max_files: int) -> DataFrame | None:
     """
     spark = lines.sparkSession
     candidates = lines.groupBy("src_file").agg(F.min("line_no").alias("line_no"))
-    widths: list = []
+    widths: dict[str, int] = {}
     while True:
         pairs = candidates.limit(max_files + 1).collect()
         if len(pairs) > max_files:
@@ -103,7 +103,8 @@ def first_record_widths(lines: DataFrame, max_files: int) -> DataFrame | None:
         firsts = tokenize_lines(
             lines.where(F.col("line_no").isin(numbers)).join(F.broadcast(wanted), ["src_file", "line_no"])
         ).select("src_file", "line_no", "blank", "n_fields").collect()
-        widths += [(r.src_file, r.n_fields) for r in firsts if not r.blank]
+        # Keyed by file, so a repeated copy of a first line cannot repeat a file.
+        widths.update({r.src_file: r.n_fields for r in firsts if not r.blank})
         blank = [(r.src_file, r.line_no) for r in firsts if r.blank]
         if not blank:
             break
@@ -113,7 +114,7 @@ def first_record_widths(lines: DataFrame, max_files: int) -> DataFrame | None:
             .where(F.col("line_no") > F.col("after"))
             .groupBy("src_file").agg(F.min("line_no").alias("line_no"))
         )
-    return spark.createDataFrame(widths, "src_file string, width bigint")
+    return spark.createDataFrame(sorted(widths.items()), "src_file string, width bigint")
 
 
 def classify_lines(lines: DataFrame, max_broadcast_files: int = 200_000) -> DataFrame:
