@@ -162,3 +162,33 @@ def test_resume_redoes_an_interrupted_rewrite(spark, landing, tmp_path):
     resumed = {(t.layer, t.table_name): t.rows for t in refresh.resume_run_date(spark, s, landing, D)}
     assert resumed == first
     assert refresh.incomplete_steps(s, D) == {"silver": [], "gold": []}
+
+
+def test_daily_runs_selected_steps_in_order(spark, landing, tmp_path):
+    from tiercraft.plans import jobs
+
+    s = SnapshotStore(spark, str(tmp_path / "warehouse"))
+    assert jobs.daily(spark, s, landing, D, ("gold", "no-such-step", "silver")) is None
+    assert s.has("silver", "complaints", D) and s.has("gold", "vehicle_trends", D)
+    assert not s.has("catalog", "landings", D)
+    assert serving.current_serving(s, "vehicle_trends") is None
+
+
+def test_backfill_fails_only_the_incomplete_date(spark, landing, tmp_path):
+    folder = tmp_path / "two_dates"
+    folder.mkdir()
+    earlier = dt.date(2026, 2, 3)
+    lines = pq.read_table(f"{landing}/complaint_lines.parquet").to_pylist()
+    extra = [dict(r, run_date=earlier, src_file=r["src_file"].replace("2026-03-03", "2026-02-03")) for r in lines]
+    pq.write_table(pa.Table.from_pylist(lines + extra, pq.read_schema(f"{landing}/complaint_lines.parquet")),
+                   f"{folder}/complaint_lines.parquet")
+    for t in ("station_pages", "vehicle_files", "landing_log"):
+        pq.write_table(pq.read_table(f"{landing}/{t}.parquet"), f"{folder}/{t}.parquet")
+    s = SnapshotStore(spark, str(tmp_path / "warehouse"))
+    results = refresh.backfill(spark, s, str(folder))
+    assert [d for d, _ in results][0] == earlier
+    failed = [r for d, r in results if d == earlier]
+    assert len(failed) == 1 and isinstance(failed[0], LookupError)
+    done = {r.table_name for d, r in results if d == D}
+    assert done == {"complaints", "stations", "vehicles", "complaints_by_make_model_year",
+                    "stations_by_state_fuel", "fuel_economy_by_make_year", "vehicle_trends"}

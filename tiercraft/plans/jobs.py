@@ -2,8 +2,9 @@
 
 Each job takes a Spark session and the folder holding the landing tables
 (``complaint_lines``, ``station_pages``, ``vehicle_files``, ``landing_log``)
-and returns a DataFrame.  Jobs that process one run date take the latest
-landed date; jobs that compare two dates take the two latest.  Jobs that
+and returns a DataFrame.  Jobs that process one run date take an optional
+``run_date``, by default the latest landed date; jobs that compare two dates
+take the two latest.  Jobs that
 store tables write into a fresh workspace under the session's shared
 checkpoint folder and return what they stored, read back.
 """
@@ -39,6 +40,11 @@ def _store(spark: SparkSession, job: str) -> SnapshotStore:
     return SnapshotStore(spark, new_workspace(spark, job))
 
 
+def _run_date(spark: SparkSession, landing_dir: str, run_date: dt.date | None) -> dt.date:
+    """The requested run date, or the latest landed one."""
+    return run_date if run_date is not None else latest_run_date(spark, landing_dir)
+
+
 def _lines(spark, landing_dir, run_date=None) -> DataFrame:
     return read_landing(spark, landing_dir, "complaint_lines", run_date)
 
@@ -48,44 +54,44 @@ def _complaint_tokens(spark, landing_dir, run_date=None) -> DataFrame:
 
 
 # ------------------------------------------------------------- scanning
-def scan_complaint_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+def scan_complaint_records(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Complaint lines of the latest landing split into field lists."""
-    d = latest_run_date(spark, landing_dir)
+    d = _run_date(spark, landing_dir, run_date)
     return complaint_file.scan_records(_lines(spark, landing_dir, d))
 
 
-def scan_station_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+def scan_station_records(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """One row per station element of every page of the latest landing."""
-    d = latest_run_date(spark, landing_dir)
+    d = _run_date(spark, landing_dir, run_date)
     pages = read_landing(spark, landing_dir, "station_pages", d)
     return station_pages.scan_elements(pages).select("page_id", "pos", "station")
 
 
-def scan_vehicle_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
+def scan_vehicle_csv(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """One row per vehicle CSV record of the latest landing: header name to text."""
-    d = latest_run_date(spark, landing_dir)
+    d = _run_date(spark, landing_dir, run_date)
     files = read_landing(spark, landing_dir, "vehicle_files", d)
     return vehicle_csv.record_values(vehicle_csv.scan_records(files)).select("file_name", "rec_no", "vals")
 
 
-def project_complaint_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def project_complaint_fields(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     return silver.complaint_fields(_lines(spark, landing_dir, d))
 
 
-def malformed_record_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+def malformed_record_counts(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Per landed complaint file, lines kept, padded or skipped by reason."""
     return complaint_file.malformed_counts(_lines(spark, landing_dir))
 
 
 # ------------------------------------------------------------- cleaning
-def null_token_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def null_token_fields(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     return _complaint_tokens(spark, landing_dir, d)
 
 
-def clean_text_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def clean_text_fields(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     t = _complaint_tokens(spark, landing_dir, d)
     return t.select(
         "src_file", "line_no",
@@ -93,8 +99,8 @@ def clean_text_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def uppercase_match_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def uppercase_match_keys(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     t = _complaint_tokens(spark, landing_dir, d)
     return t.select(
         "src_file", "line_no",
@@ -102,8 +108,8 @@ def uppercase_match_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def coerce_integer_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def coerce_integer_fields(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     t = _complaint_tokens(spark, landing_dir, d)
     return t.select(
         "src_file", "line_no",
@@ -111,20 +117,20 @@ def coerce_integer_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def normalize_complaint_flags(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def normalize_complaint_flags(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     t = _complaint_tokens(spark, landing_dir, d)
     return t.select("src_file", "line_no", C.to_flag("crash").alias("crash"), C.to_flag("fire").alias("fire"))
 
 
-def parse_received_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def parse_received_dates(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     t = _complaint_tokens(spark, landing_dir, d)
     return t.select("src_file", "line_no", C.compact_date("received_date").alias("received_date"))
 
 
-def coerce_measure_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def coerce_measure_fields(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     texts = silver.vehicle_texts(read_landing(spark, landing_dir, "vehicle_files", d))
     return texts.select(
         "file_name", "rec_no",
@@ -132,8 +138,8 @@ def coerce_measure_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def project_contract_columns(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def project_contract_columns(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     return silver.vehicle_texts(read_landing(spark, landing_dir, "vehicle_files", d))
 
 
@@ -160,8 +166,8 @@ def rename_column_aliases(spark: SparkSession, landing_dir: str) -> DataFrame:
     return names.withColumn("silver_name", silver_name)
 
 
-def flatten_station_json(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def flatten_station_json(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     pages = read_landing(spark, landing_dir, "station_pages", d)
     return station_pages.flatten_elements(spark, station_pages.scan_elements(pages))
 
@@ -169,7 +175,7 @@ def flatten_station_json(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ------------------------------------------------------------- filters
 def drop_missing_core(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Station elements that have an id and both coordinates."""
-    d = latest_run_date(spark, landing_dir)
+    d = _run_date(spark, landing_dir, run_date)
     rows = silver.station_rows(read_landing(spark, landing_dir, "station_pages", d))
     return rows.na.drop(how="any", subset=list(STATIONS.core)).select(
         "page_id", "pos", "id", "latitude", "longitude"
@@ -190,28 +196,28 @@ def in_scope(stations: DataFrame) -> DataFrame:
     )
 
 
-def filter_station_scope(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def filter_station_scope(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     return in_scope(silver.silver_frame(spark, landing_dir, "stations", d))
 
 
-def scoped_station_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def scoped_station_counts(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     scoped = in_scope(silver.silver_frame(spark, landing_dir, "stations", d))
     return scoped.groupBy("state", "fuel_type_code").agg(F.count(F.lit(1)).alias("station_count"))
 
 
 # ------------------------------------------------------------- dedup
-def dedup_keep_first(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dedup_keep_first(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """The first raw record of each complaint number in file order."""
-    d = latest_run_date(spark, landing_dir)
+    d = _run_date(spark, landing_dir, run_date)
     t = _complaint_tokens(spark, landing_dir, d).select("odi_number", "src_file", "line_no")
     return keep_first(t, ["odi_number"], ["src_file", "line_no"])
 
 
-def duplicate_key_count(spark: SparkSession, landing_dir: str) -> DataFrame:
+def duplicate_key_count(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Rows keep-first removes, per dataset (rows entering dedup minus silver rows)."""
-    d = latest_run_date(spark, landing_dir)
+    d = _run_date(spark, landing_dir, run_date)
     out = None
     for ds in refresh.DATASETS:
         typed = silver.typed_rows(spark, landing_dir, ds, d)
@@ -224,23 +230,23 @@ def duplicate_key_count(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- silver
-def _ingest(spark: SparkSession, landing_dir: str, dataset: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def _ingest(spark: SparkSession, landing_dir: str, dataset: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     store = _store(spark, f"ingest_{dataset}")
     silver.ingest(spark, store, landing_dir, dataset, d)
     return silver.read_silver(store, dataset, d)
 
 
-def ingest_complaints_silver(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _ingest(spark, landing_dir, "complaints")
+def ingest_complaints_silver(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    return _ingest(spark, landing_dir, "complaints", run_date)
 
 
-def ingest_stations_silver(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _ingest(spark, landing_dir, "stations")
+def ingest_stations_silver(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    return _ingest(spark, landing_dir, "stations", run_date)
 
 
-def ingest_vehicles_silver(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _ingest(spark, landing_dir, "vehicles")
+def ingest_vehicles_silver(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    return _ingest(spark, landing_dir, "vehicles", run_date)
 
 
 def require_contract_columns(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -251,8 +257,8 @@ def require_contract_columns(spark: SparkSession, landing_dir: str) -> DataFrame
     return out
 
 
-def silver_null_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def silver_null_rates(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     out = None
     for ds in refresh.DATASETS:
         r = quality.null_rates(silver.silver_frame(spark, landing_dir, ds, d), ds)
@@ -264,9 +270,9 @@ def top_null_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
     return quality.top_null_rates(silver_null_rates(spark, landing_dir))
 
 
-def silver_row_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_row_audit(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Per dataset: parsed rows split into silver, duplicate and dropped rows."""
-    d = latest_run_date(spark, landing_dir)
+    d = _run_date(spark, landing_dir, run_date)
     store = _store(spark, "silver_row_audit")
     refresh.refresh_silver(spark, store, landing_dir, d)
     out = None
@@ -279,43 +285,44 @@ def silver_row_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- gold
-def _gold_job(spark: SparkSession, landing_dir: str, table: str, datasets: tuple[str, ...]) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def _gold_job(spark: SparkSession, landing_dir: str, table: str, datasets: tuple[str, ...],
+              run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     store = _store(spark, table)
     refresh.refresh_silver(spark, store, landing_dir, d, datasets)
     gold.build_gold(spark, store, d, (table,))
     return gold.read_gold(store, table, d)
 
 
-def complaints_by_make_model_year(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _gold_job(spark, landing_dir, "complaints_by_make_model_year", ("complaints",))
+def complaints_by_make_model_year(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    return _gold_job(spark, landing_dir, "complaints_by_make_model_year", ("complaints",), run_date)
 
 
-def stations_by_state_fuel(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _gold_job(spark, landing_dir, "stations_by_state_fuel", ("stations",))
+def stations_by_state_fuel(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    return _gold_job(spark, landing_dir, "stations_by_state_fuel", ("stations",), run_date)
 
 
-def fuel_economy_by_make_year(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _gold_job(spark, landing_dir, "fuel_economy_by_make_year", ("vehicles",))
+def fuel_economy_by_make_year(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    return _gold_job(spark, landing_dir, "fuel_economy_by_make_year", ("vehicles",), run_date)
 
 
-def vehicle_trends(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _gold_job(spark, landing_dir, "vehicle_trends", ("complaints", "vehicles"))
+def vehicle_trends(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    return _gold_job(spark, landing_dir, "vehicle_trends", ("complaints", "vehicles"), run_date)
 
 
-def fuel_economy_by_model(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def fuel_economy_by_model(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     return A.fuel_economy_by_model(silver.silver_frame(spark, landing_dir, "vehicles", d))
 
 
-def complaint_counts_by_model(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def complaint_counts_by_model(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     return A.complaint_counts_by_model(silver.silver_frame(spark, landing_dir, "complaints", d))
 
 
-def build_gold_layer(spark: SparkSession, landing_dir: str) -> DataFrame:
+def build_gold_layer(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Silver for the latest date, then the four gold tables and their sizes."""
-    d = latest_run_date(spark, landing_dir)
+    d = _run_date(spark, landing_dir, run_date)
     store = _store(spark, "build_gold_layer")
     refresh.refresh_silver(spark, store, landing_dir, d)
     gold.build_gold(spark, store, d)
@@ -326,8 +333,8 @@ def gold_table_sizes(spark: SparkSession, landing_dir: str) -> DataFrame:
     return build_gold_layer(spark, landing_dir)
 
 
-def gold_key_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def gold_key_violations(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     store = _store(spark, "gold_key_violations")
     refresh.refresh_run_date(spark, store, landing_dir, d)
     out = None
@@ -338,8 +345,8 @@ def gold_key_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- refresh
-def refresh_run_date(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def refresh_run_date(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     store = _store(spark, "refresh_run_date")
     return refresh.as_frame(spark, refresh.refresh_run_date(spark, store, landing_dir, d))
 
@@ -502,8 +509,8 @@ def daily(spark: SparkSession, store: SnapshotStore, landing_dir: str, run_date:
     return path
 
 
-def write_run_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def write_run_report(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     store = _store(spark, "write_run_report")
     path = daily(spark, store, landing_dir, d, ("catalog", "silver", "gold", "report"))
     return report.read_run_report(spark, path)
@@ -527,7 +534,7 @@ def approx_distinct_complaints_by_make(spark: SparkSession, landing_dir: str) ->
     )
 
 
-def approx_mpg_quantiles_by_make(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = latest_run_date(spark, landing_dir)
+def approx_mpg_quantiles_by_make(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    d = _run_date(spark, landing_dir, run_date)
     v = silver.silver_frame(spark, landing_dir, "vehicles", d).where(F.col("comb08").isNotNull())
     return approx.quantiles_per_group(v, "make", "comb08", {"p50": 0.5, "p90": 0.9})
