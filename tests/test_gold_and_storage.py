@@ -172,3 +172,19 @@ def test_concurrent_dates_keep_their_own_audits(spark, data_root, scratch):
         rows, parsed, entering, dropped = B.silver_complaints(landing, d)
         a = silver.read_audit(store, "complaints", d).first()
         assert (a.parsed_rows, a.silver_rows) == (parsed, len(rows))
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    landing = f"{data_root}/sf0.01"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            c = silver.silver_frame(spark, landing, "complaints", LATEST)
+            v = silver.silver_frame(spark, landing, "vehicles", LATEST)
+            results.append((as_rows(c), as_rows(gold.gold_frames(c, silver.silver_frame(
+                spark, landing, "stations", LATEST), v)["vehicle_trends"])))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
