@@ -173,7 +173,7 @@ def flatten_station_json(spark: SparkSession, landing_dir: str, run_date: dt.dat
 
 
 # ------------------------------------------------------------- filters
-def drop_missing_core(spark: SparkSession, landing_dir: str) -> DataFrame:
+def drop_missing_core(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Station elements that have an id and both coordinates."""
     d = _run_date(spark, landing_dir, run_date)
     rows = silver.station_rows(read_landing(spark, landing_dir, "station_pages", d))
