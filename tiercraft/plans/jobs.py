@@ -380,22 +380,33 @@ def reconcile_complaint_counts(spark: SparkSession, landing_dir: str) -> DataFra
         gold.build_gold(spark, store, d, ("complaints_by_make_model_year", "vehicle_trends"))
 
     run_all([(lambda d=d: build(d)) for d in dates])
-    frames = []
+    # Each source contributes (run_date, metric, value) rows; one grouped
+    # aggregate then lays the metrics of a date side by side.
+    metrics = None
     for d in dates:
-        audit = silver.read_audit(store, "complaints", d).select(F.col("parsed_rows").alias("kept_records"))
-        keys = silver.read_silver(store, "complaints", d).agg(F.count("odi_number").alias("silver_keys"))
-        g = gold.read_gold(store, "complaints_by_make_model_year", d).agg(
-            F.coalesce(F.sum("complaint_count"), F.lit(0)).cast("bigint").alias("gold_total"),
-            F.count(F.lit(1)).alias("gold_groups"),
-        )
-        t = gold.read_gold(store, "vehicle_trends", d).agg(
-            F.coalesce(F.sum("complaint_count"), F.lit(0)).cast("bigint").alias("trends_total"),
-            F.count(F.lit(1)).alias("trends_groups"),
-        )
-        frames.append(audit.crossJoin(keys).crossJoin(g).crossJoin(t).select(F.lit(d).alias("run_date"), "*"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+        for part in (
+            silver.read_audit(store, "complaints", d).select(
+                F.lit("kept_records").alias("metric"), F.col("parsed_rows").alias("value")),
+            silver.read_silver(store, "complaints", d).agg(
+                F.lit("silver_keys").alias("metric"), F.count("odi_number").alias("value")),
+            gold.read_gold(store, "complaints_by_make_model_year", d).select(
+                F.explode(F.array(
+                    F.struct(F.lit("gold_total").alias("metric"), F.col("complaint_count").alias("value")),
+                    F.struct(F.lit("gold_groups").alias("metric"), F.lit(1).cast("bigint").alias("value")),
+                )).alias("m")).select("m.*"),
+            gold.read_gold(store, "vehicle_trends", d).select(
+                F.explode(F.array(
+                    F.struct(F.lit("trends_total").alias("metric"), F.col("complaint_count").alias("value")),
+                    F.struct(F.lit("trends_groups").alias("metric"), F.lit(1).cast("bigint").alias("value")),
+                )).alias("m")).select("m.*"),
+        ):
+            rows = part.select(F.lit(d).alias("run_date"), "metric", F.col("value").cast("bigint").alias("value"))
+            metrics = rows if metrics is None else metrics.unionByName(rows)
+    names = ["kept_records", "silver_keys", "gold_total", "trends_total", "gold_groups", "trends_groups"]
+    out = metrics.groupBy("run_date").agg(*[
+        F.coalesce(F.sum(F.when(F.col("metric") == n, F.col("value"))), F.lit(0)).cast("bigint").alias(n)
+        for n in names
+    ])
     consistent = (
         (F.col("silver_keys") == F.col("gold_total"))
         & (F.col("gold_total") == F.col("trends_total"))

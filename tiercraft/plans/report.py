@@ -53,42 +53,42 @@ def _top_rates(rates: Column, k: int = 8) -> Column:
     )
 
 
-def _ordered(df: DataFrame, name_col: str, order: tuple[str, ...], entry: Column) -> Column:
-    pos = F.array_position(F.array(*[F.lit(x) for x in order]), F.col(name_col))
-    return F.transform(
-        F.sort_array(F.collect_list(F.struct(pos.alias("__pos"), entry.alias("e")))),
-        lambda x: x["e"],
-    )
+def _in_order(entries: Column, name: str, order: tuple[str, ...]) -> Column:
+    """Entries (structs with a ``name`` field) sorted by their place in ``order``."""
+    ranks = F.array(*[F.lit(x) for x in order])
+    keyed = F.transform(entries, lambda e: F.struct(F.array_position(ranks, e[name]).alias("k"), e.alias("e")))
+    return F.transform(F.sort_array(keyed), lambda x: x["e"])
 
 
 def report_frame(spark: SparkSession, store: SnapshotStore, run_date: dt.date) -> DataFrame:
-    """The full report row of a run date, output locations included."""
-    catalog = read_catalog(store, run_date)
-    extract = catalog.agg(
-        F.sort_array(F.collect_list(F.struct(
-            "object_path", "dataset", "url", "downloaded_at", "status_code", "bytes_written"
-        ))).alias("extract")
-    )
-    audits = None
+    """The full report row of a run date, output locations included.
+
+    The catalogue, the silver audits and the gold sizes are tagged and
+    unioned, then folded into one row by a single aggregate.
+    """
+    extract = F.struct("object_path", "dataset", "url", "downloaded_at", "status_code", "bytes_written")
+    parts = [read_catalog(store, run_date).select(extract.alias("extract"))]
     for d in DATASET_ORDER:
         a = read_audit(store, d, run_date)
-        audits = a if audits is None else audits.unionByName(a)
-    silver = audits.agg(_ordered(
-        audits, "dataset", DATASET_ORDER,
-        F.struct(
+        parts.append(a.select(F.struct(
             "dataset", "silver_rows", "duplicates_removed", "dropped_missing_core",
             _top_rates(F.col("null_rates")).alias("top_null_rates_pct"), "output",
-        ),
-    ).alias("silver"))
-    sizes = read_sizes(store, run_date)
-    gold = sizes.agg(_ordered(
-        sizes, "gold_table", tuple(g.name for g in GOLD),
-        F.struct("gold_table", "rows", "output"),
-    ).alias("gold"))
-    return extract.crossJoin(silver).crossJoin(gold).select(
+        ).alias("silver")))
+    parts.append(read_sizes(store, run_date).select(F.struct("gold_table", "rows", "output").alias("gold")))
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p, allowMissingColumns=True)
+    folded = tagged.agg(
+        F.sort_array(F.collect_list("extract")).alias("extract"),
+        F.collect_list("silver").alias("silver"),
+        F.collect_list("gold").alias("gold"),
+    )
+    return folded.select(
         F.lit(run_date.isoformat()).alias("run_date"),
         F.current_timestamp().alias("generated_at_utc"),
-        "extract", "silver", "gold",
+        "extract",
+        _in_order(F.col("silver"), "dataset", DATASET_ORDER).alias("silver"),
+        _in_order(F.col("gold"), "gold_table", tuple(g.name for g in GOLD)).alias("gold"),
     )
 
 
