@@ -110,8 +110,11 @@ def to_int64(c: Column | str) -> Column:
     through an exact decimal, so values above 2**53 stay intact.
     """
     t = strip_space(c)
+    # Plain integers (the common case) cast directly; only the rest are
+    # checked digit by digit.
+    plain = t.try_cast("bigint")
     value = t.try_cast("decimal(38,0)").try_cast("bigint")
-    return F.when(t.rlike(_DECIMAL) & _is_whole(t), value)
+    return F.coalesce(plain, F.when(t.rlike(_DECIMAL) & _is_whole(t), value))
 
 
 def to_double(c: Column | str) -> Column:
