@@ -21,7 +21,7 @@ from tiercraft.functions import cleaning as C
 from tiercraft.functions.naming import alias_name, snake_name
 from tiercraft.operators import aggregates as A
 from tiercraft.operators import approx, compare, quality
-from tiercraft.operators.dedup import keep_first
+from tiercraft.operators.dedup import VALID_ROWS, keep_first
 from tiercraft.plans import gold, refresh, report, serving, silver
 from tiercraft.plans.concurrent import run_all
 from tiercraft.session import new_workspace
@@ -223,7 +223,7 @@ def duplicate_key_count(spark: SparkSession, landing_dir: str, run_date: dt.date
         typed = silver.typed_rows(spark, landing_dir, ds, d)
         deduped = silver.deduplicate(typed, ds)
         agg = deduped.agg(
-            (F.coalesce(F.sum("__valid_rows"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows")
+            (F.coalesce(F.sum(VALID_ROWS), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows")
         ).select(F.lit(ds).alias("dataset"), "duplicate_rows")
         out = agg if out is None else out.unionByName(agg)
     return out
