@@ -188,3 +188,13 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_duplicate_key_count_job(spark, landing):
+    from tiercraft.plans import jobs
+
+    got = {r.dataset: r.duplicate_rows for r in jobs.duplicate_key_count(spark, landing).collect()}
+    want = {}
+    for dataset, (rows, parsed, entering, dropped) in zip(refresh.DATASETS, oracle_silver(landing)):
+        want[dataset] = entering - len(rows)
+    assert got == want
