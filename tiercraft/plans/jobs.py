@@ -75,6 +75,7 @@ def scan_vehicle_csv(spark: SparkSession, landing_dir: str, run_date: dt.date |
 
 
 def project_complaint_fields(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Kept complaint records named into the twelve silver columns, as raw text; short records read null."""
     d = _run_date(spark, landing_dir, run_date)
     return silver.complaint_fields(_lines(spark, landing_dir, d))
 
@@ -86,11 +87,13 @@ def malformed_record_counts(spark: SparkSession, landing_dir: str, run_date: dt.
 
 # ------------------------------------------------------------- cleaning
 def null_token_fields(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Complaint fields with the null-like tokens turned into null, before any other cleaning."""
     d = _run_date(spark, landing_dir, run_date)
     return _complaint_tokens(spark, landing_dir, d)
 
 
 def clean_text_fields(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Complaint make, model, state and component trimmed, with 'nan' and 'None' read as null."""
     d = _run_date(spark, landing_dir, run_date)
     t = _complaint_tokens(spark, landing_dir, d)
     return t.select(
@@ -100,6 +103,7 @@ def clean_text_fields(spark: SparkSession, landing_dir: str, run_date: dt.date |
 
 
 def uppercase_match_keys(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Complaint make, model and state upper-cased after cleaning, so sources group and join alike."""
     d = _run_date(spark, landing_dir, run_date)
     t = _complaint_tokens(spark, landing_dir, d)
     return t.select(
@@ -109,6 +113,7 @@ def uppercase_match_keys(spark: SparkSession, landing_dir: str, run_date: dt.dat
 
 
 def coerce_integer_fields(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Complaint model year and counts as 64-bit integers; anything not a whole number is null."""
     d = _run_date(spark, landing_dir, run_date)
     t = _complaint_tokens(spark, landing_dir, d)
     return t.select(
@@ -118,18 +123,21 @@ def coerce_integer_fields(spark: SparkSession, landing_dir: str, run_date: dt.da
 
 
 def normalize_complaint_flags(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Crash and fire flags as 1 or 0, other whole numbers passed through."""
     d = _run_date(spark, landing_dir, run_date)
     t = _complaint_tokens(spark, landing_dir, d)
     return t.select("src_file", "line_no", C.to_flag("crash").alias("crash"), C.to_flag("fire").alias("fire"))
 
 
 def parse_received_dates(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Complaint received dates parsed from YYYYMMDD; invalid dates are null."""
     d = _run_date(spark, landing_dir, run_date)
     t = _complaint_tokens(spark, landing_dir, d)
     return t.select("src_file", "line_no", C.compact_date("received_date").alias("received_date"))
 
 
 def coerce_measure_fields(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Vehicle economy and CO2 measures as doubles; junk and NaN are null."""
     d = _run_date(spark, landing_dir, run_date)
     texts = silver.vehicle_texts(read_landing(spark, landing_dir, "vehicle_files", d))
     return texts.select(
@@ -139,6 +147,7 @@ def coerce_measure_fields(spark: SparkSession, landing_dir: str, run_date: dt.da
 
 
 def project_contract_columns(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Vehicle records reduced to the contract columns, as text, with null tokens applied."""
     d = _run_date(spark, landing_dir, run_date)
     return silver.vehicle_texts(read_landing(spark, landing_dir, "vehicle_files", d))
 
@@ -159,6 +168,7 @@ def normalize_column_names(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def rename_column_aliases(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every normalised source column name with the silver column it feeds."""
     names = normalize_column_names(spark, landing_dir)
     silver_name = F.when(
         F.col("dataset") == "vehicles", alias_name("vehicles", F.col("clean_name"))
@@ -167,6 +177,7 @@ def rename_column_aliases(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def flatten_station_json(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Station elements flattened to one row per leaf key, values as JSON text."""
     d = _run_date(spark, landing_dir, run_date)
     pages = read_landing(spark, landing_dir, "station_pages", d)
     return station_pages.flatten_elements(spark, station_pages.scan_elements(pages))
@@ -197,11 +208,13 @@ def in_scope(stations: DataFrame) -> DataFrame:
 
 
 def filter_station_scope(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Silver stations within the requested scope: open, public, one of seven fuels."""
     d = _run_date(spark, landing_dir, run_date)
     return in_scope(silver.silver_frame(spark, landing_dir, "stations", d))
 
 
 def scoped_station_counts(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Stations per state and fuel type within the requested scope."""
     d = _run_date(spark, landing_dir, run_date)
     scoped = in_scope(silver.silver_frame(spark, landing_dir, "stations", d))
     return scoped.groupBy("state", "fuel_type_code").agg(F.count(F.lit(1)).alias("station_count"))
@@ -238,18 +251,22 @@ def _ingest(spark: SparkSession, landing_dir: str, dataset: str, run_date: dt.da
 
 
 def ingest_complaints_silver(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Build and store the silver complaint table of a landing; returns it as stored."""
     return _ingest(spark, landing_dir, "complaints", run_date)
 
 
 def ingest_stations_silver(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Build and store the silver station table of a landing; returns it as stored."""
     return _ingest(spark, landing_dir, "stations", run_date)
 
 
 def ingest_vehicles_silver(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Build and store the silver vehicle table of a landing; returns it as stored."""
     return _ingest(spark, landing_dir, "vehicles", run_date)
 
 
 def require_contract_columns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per dataset and landing, the contract columns no record supplies (empty when complete)."""
     out = None
     for ds in refresh.DATASETS:
         m = silver.missing_columns_by_date(spark, landing_dir, ds)
@@ -258,6 +275,7 @@ def require_contract_columns(spark: SparkSession, landing_dir: str) -> DataFrame
 
 
 def silver_null_rates(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Null fraction of every silver column, per dataset."""
     d = _run_date(spark, landing_dir, run_date)
     out = None
     for ds in refresh.DATASETS:
@@ -267,6 +285,7 @@ def silver_null_rates(spark: SparkSession, landing_dir: str, run_date: dt.date |
 
 
 def top_null_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The eight highest silver null rates per dataset, as rounded percentages."""
     return quality.top_null_rates(silver_null_rates(spark, landing_dir))
 
 
@@ -295,27 +314,33 @@ def _gold_job(spark: SparkSession, landing_dir: str, table: str, datasets: tuple
 
 
 def complaints_by_make_model_year(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Complaint, crash, fire, injury and death totals per model; stored as a gold snapshot."""
     return _gold_job(spark, landing_dir, "complaints_by_make_model_year", ("complaints",), run_date)
 
 
 def stations_by_state_fuel(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Stations per state and fuel type code; stored as a gold snapshot."""
     return _gold_job(spark, landing_dir, "stations_by_state_fuel", ("stations",), run_date)
 
 
 def fuel_economy_by_make_year(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Mean economy and CO2 per vehicle year and make; stored as a gold snapshot."""
     return _gold_job(spark, landing_dir, "fuel_economy_by_make_year", ("vehicles",), run_date)
 
 
 def vehicle_trends(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Complaints per model with the model's mean economy and CO2; stored as a gold snapshot."""
     return _gold_job(spark, landing_dir, "vehicle_trends", ("complaints", "vehicles"), run_date)
 
 
 def fuel_economy_by_model(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Mean combined economy and CO2 per model year, make and model (the vehicle side of trends)."""
     d = _run_date(spark, landing_dir, run_date)
     return A.fuel_economy_by_model(silver.silver_frame(spark, landing_dir, "vehicles", d))
 
 
 def complaint_counts_by_model(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Complaints per model year, make and model (the complaint side of trends)."""
     d = _run_date(spark, landing_dir, run_date)
     return A.complaint_counts_by_model(silver.silver_frame(spark, landing_dir, "complaints", d))
 
@@ -330,10 +355,12 @@ def build_gold_layer(spark: SparkSession, landing_dir: str, run_date: dt.date |
 
 
 def gold_table_sizes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Row count of each stored gold table of the latest date."""
     return build_gold_layer(spark, landing_dir)
 
 
 def gold_key_violations(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Gold key values that repeat or have a null part, which a keyed table would reject."""
     d = _run_date(spark, landing_dir, run_date)
     store = _store(spark, "gold_key_violations")
     refresh.refresh_run_date(spark, store, landing_dir, d)
@@ -346,6 +373,7 @@ def gold_key_violations(spark: SparkSession, landing_dir: str, run_date: dt.date
 
 # ------------------------------------------------------------- refresh
 def refresh_run_date(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Rebuild silver then gold for one date; returns the rows of every table written."""
     d = _run_date(spark, landing_dir, run_date)
     store = _store(spark, "refresh_run_date")
     return refresh.as_frame(spark, refresh.refresh_run_date(spark, store, landing_dir, d))
@@ -366,6 +394,7 @@ def _trends_for(spark: SparkSession, store: SnapshotStore, landing_dir: str, d:
 
 
 def trends_across_run_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """vehicle_trends of every landed date, read together with their run dates."""
     store = _store(spark, "trends_across_run_dates")
     run_all([(lambda d=d: _trends_for(spark, store, landing_dir, d)) for d in landed_run_dates(spark, landing_dir)])
     return store.read_all("gold", "vehicle_trends", gold.gold_contract("vehicle_trends").schema)
@@ -420,6 +449,7 @@ def reconcile_complaint_counts(spark: SparkSession, landing_dir: str) -> DataFra
 
 # ------------------------------------------------------------- comparisons
 def snapshot_diff_complaints(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Complaint numbers added, removed or changed between the two latest silver snapshots."""
     old, new = two_latest_run_dates(spark, landing_dir)
     store = _store(spark, "snapshot_diff_complaints")
     run_all([(lambda d=d: silver.ingest(spark, store, landing_dir, "complaints", d)) for d in (old, new)])
@@ -431,6 +461,7 @@ def snapshot_diff_complaints(spark: SparkSession, landing_dir: str) -> DataFrame
 
 
 def trend_changes_between_runs(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """vehicle_trends groups that appeared, vanished or changed between the two latest dates."""
     old, new = two_latest_run_dates(spark, landing_dir)
     store = _store(spark, "trend_changes_between_runs")
     run_all([(lambda d=d: _trends_for(spark, store, landing_dir, d)) for d in (old, new)])
@@ -497,6 +528,7 @@ def catalog_landings(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def landing_integrity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed objects whose metadata record is missing, repeated or of the wrong size."""
     return cat.landing_integrity(spark, landing_dir)
 
 
@@ -521,6 +553,7 @@ def daily(spark: SparkSession, store: SnapshotStore, landing_dir: str, run_date:
 
 
 def write_run_report(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Catalogue, silver, gold and the saved run report of one date; returns the report row."""
     d = _run_date(spark, landing_dir, run_date)
     store = _store(spark, "write_run_report")
     path = daily(spark, store, landing_dir, d, ("catalog", "silver", "gold", "report"))
@@ -538,6 +571,7 @@ def daily_run(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- estimates
 def approx_distinct_complaints_by_make(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Estimated distinct complaint numbers per make over every landing."""
     t = _complaint_tokens(spark, landing_dir)
     return approx.distinct_per_group(
         t.select(C.upper_key(C.clean_text("make")).alias("make"), "odi_number"),
@@ -546,6 +580,7 @@ def approx_distinct_complaints_by_make(spark: SparkSession, landing_dir: str) ->
 
 
 def approx_mpg_quantiles_by_make(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Exact count and estimated median and 90th percentile of combined economy per make."""
     d = _run_date(spark, landing_dir, run_date)
     v = silver.silver_frame(spark, landing_dir, "vehicles", d).where(F.col("comb08").isNotNull())
     return approx.quantiles_per_group(v, "make", "comb08", {"p50": 0.5, "p90": 0.9})
