@@ -135,20 +135,20 @@ class SnapshotStore:
         return out
 
     def read_all(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """Every date's current snapshot, with ``run_date`` added first."""
-        frames = []
-        for d in self.run_dates(layer, table):
-            frames.append(
-                self.read(layer, table, d, schema).select(
-                    F.lit(d).alias("run_date"), "*"
-                )
-            )
-        if not frames:
+        """Every date's current snapshot, with ``run_date`` added first.
+
+        One scan over the current version of every date; the date of a row
+        comes from the folder of the file it was read from.
+        """
+        paths = [self.current_version(layer, table, d) for d in self.run_dates(layer, table)]
+        if not paths:
             raise SnapshotNotFound(f"no snapshots of {layer} table {table!r}")
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.parquet(*paths)
+        folder_date = F.regexp_extract(F.col("_metadata.file_path"), r"run_date=(\d{4}-\d{2}-\d{2})", 1)
+        return df.select(F.to_date(folder_date).alias("run_date"), *df.columns)
 
     # -- undated tables (serving tables)
     def write_version(self, df: DataFrame, layer: str, table: str) -> str:
