@@ -48,7 +48,8 @@ def tokenize_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     tabbed = F.concat(F.lit("\t"), line)
-    quoted = line.rlike(_HAS_QUOTED)
+    # A plain byte search first: most lines hold no quote at all.
+    quoted = F.when(F.instr(line, '"') > 0, line.rlike(_HAS_QUOTED)).otherwise(F.lit(False))
     well_formed = ~quoted | line.rlike(_WELL_FORMED)
     n_fields = F.when(
         quoted, F.size(F.regexp_extract_all(tabbed, F.lit(_LOOSE_TOKEN), 0))
