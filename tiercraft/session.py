@@ -36,9 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         # A single-machine session has no shared storage to name; it gets a
         # fresh scratch folder of its own.
-        root = tempfile.mkdtemp(prefix="tiercraft-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tiercraft-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
