@@ -27,7 +27,7 @@ MAX_TRAINING_TEXTS = 40_000
 SWITCH_PENALTY = 12.0
 UNKNOWN = "und"
 _SLOTS = 1 << 18
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 6 << 20
 
 _LETTERS = ta.byte_table(bytes([*range(65, 91), *range(97, 123), *range(128, 256)]))
 
@@ -138,10 +138,12 @@ def label_words(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_P
 
 def _label(column: pa.Array, model: Model) -> tuple[ta.Words, np.ndarray]:
     words, triples, whole, bits = _word_slots(column)
-    scores = np.empty((len(words.starts), len(model.languages)))
+    scores = np.empty((len(words.starts), len(model.languages)), np.float32)
+    # From a word's second byte to the space behind it; one more slot ends the last word.
+    triples, bounds = np.append(triples, 0), np.stack([words.starts + 1, words.ends + 1], 1).ravel()
     for i, weights in enumerate(model.weights.T):
-        sums = np.concatenate([[0.0], np.cumsum(np.ascontiguousarray(weights)[triples], dtype=np.float64)])
-        scores[:, i] = sums[words.ends + 1] - sums[words.starts + 1] + weights[whole]
+        at = np.ascontiguousarray(weights)[triples]
+        scores[:, i] = np.add.reduceat(at, bounds)[::2] + weights[whole]
     fits = (bits[:, None] & ~model.scripts) == 0
     scores[~fits & fits.any(1, keepdims=True)] -= 50
     return words, label_words(scores, words.first)
