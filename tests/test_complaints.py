@@ -116,8 +116,16 @@ def test_width_comes_from_first_non_blank_record(spark):
     got = {(r.src_file, r.line_no): r.status for r in complaint_file.classify_lines(df).collect()}
     assert got == {("g", 1): "blank", ("g", 2): "blank", ("g", 3): "kept", ("g", 4): "too_wide",
                    ("g", 5): "kept", ("h", 7): "kept", ("h", 8): "too_wide"}
-    many = {(r.src_file, r.line_no): r.status for r in complaint_file.classify_lines(df, max_broadcast_files=1).collect()}
-    assert many == got
+
+
+def test_blank_first_lines_add_no_jobs(spark):
+    # Made-up file that starts with 20 blank lines.
+    data = [("g", n, LATEST, "") for n in range(1, 21)] + [("g", 21, LATEST, "a\tb"), ("g", 22, LATEST, "a\tb\tc")]
+    df = spark.createDataFrame(data, "src_file string, line_no bigint, run_date date, line string")
+    spark.sparkContext.setJobGroup("widths", "building the frame runs nothing")
+    frame = complaint_file.classify_lines(df)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("widths")
+    assert [r.status for r in frame.orderBy("line_no").collect()][-2:] == ["kept", "too_wide"]
 
 
 def test_first_lines_are_fetched_with_a_pushed_filter(spark, data_root, capsys):

@@ -113,7 +113,8 @@ def to_int64(c: Column | str) -> Column:
     # Plain integers (the common case) cast directly; only the rest are
     # checked digit by digit.
     plain = t.try_cast("bigint")
-    value = t.try_cast("decimal(38,0)").try_cast("bigint")
+    zero = t.rlike(r"^[+-]?[0.]+(?:[eE].*)?$")  # whatever its exponent
+    value = F.when(zero, F.lit(0)).otherwise(t.try_cast("decimal(38,0)").try_cast("bigint"))
     return F.coalesce(plain, F.when(t.rlike(_DECIMAL) & _is_whole(t), value))
 
 

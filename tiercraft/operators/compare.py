@@ -26,8 +26,15 @@ def paired(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys added, removed or changed (any other column differs, null equal to null)."""
-    p = paired(old, new, key)
+    """Keys added, removed or changed (any other column differs, null equal to null).
+
+    Rows are compared by a SHA-256 of their other columns, so long texts are not shuffled.
+    """
+    def hashed(side: DataFrame) -> DataFrame:
+        others = F.struct(*[c for c in side.columns if c not in key])
+        return side.select(*key, F.sha2(F.to_json(others, {"ignoreNullFields": "false"}), 256).alias("hash"))
+
+    p = paired(hashed(old), hashed(new), key)
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")

@@ -154,17 +154,27 @@ def project_contract_columns(spark: SparkSession, landing_dir: str, run_date: dt
 
 # ------------------------------------------------------------- naming
 def normalize_column_names(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every raw vehicle header and flattened station key with its clean name."""
+    """Every raw vehicle header and flattened station key with its clean name.
+
+    Two names of one file or page that get the same clean name stop the job.
+    """
     files = read_landing(spark, landing_dir, "vehicle_files")
-    first = F.regexp_extract("body", r'^(?:[^"\r\n]++|"(?:[^"]++|"")*+"?)++', 0)
-    vehicle_names = files.select(F.explode(vehicle_csv.split_fields(first)).alias("raw_name")).select(
-        F.lit("vehicles").alias("dataset"), "raw_name"
-    )
+    headers = files.select(F.lit("vehicles").alias("dataset"), F.col("file_name").alias("part"),
+                           F.explode(vehicle_csv.header_fields(F.col("body"))).alias("raw_name"))
     pages = read_landing(spark, landing_dir, "station_pages")
     keys = station_pages.flatten_elements(spark, station_pages.scan_elements(pages))
-    station_names = keys.select(F.lit("stations").alias("dataset"), F.col("name").alias("raw_name"))
-    names = vehicle_names.unionByName(station_names).distinct()
-    return names.select("dataset", "raw_name", snake_name(F.col("raw_name")).alias("clean_name"))
+    keys = keys.select(F.lit("stations").alias("dataset"), F.col("page_id").cast("string").alias("part"),
+                       F.col("name").alias("raw_name"))
+    names = headers.unionByName(keys).withColumn("clean_name", snake_name(F.col("raw_name")))
+    return clean_names(names)
+
+
+def clean_names(names: DataFrame) -> DataFrame:
+    """Distinct ``dataset, raw_name, clean_name``; raises if a ``part`` has one clean name for two raw ones."""
+    by_part = names.groupBy("dataset", "part", "clean_name").agg(F.collect_set("raw_name").alias("raw_names"))
+    clash = F.concat(F.lit("one column name for "), F.array_join("raw_names", ", "), F.lit(" in "), F.col("part"))
+    checked = F.when(F.size("raw_names") > 1, F.raise_error(clash)).otherwise(F.col("raw_names"))
+    return by_part.select("dataset", F.explode(checked).alias("raw_name"), "clean_name").distinct()
 
 
 def rename_column_aliases(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -471,6 +481,43 @@ def trend_changes_between_runs(spark: SparkSession, landing_dir: str) -> DataFra
 
 
 # ------------------------------------------------------------- snapshots
+def complaint_late_arrivals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per make, complaints new in the latest landing although received before the one before it.
+
+    They are missing from every earlier landing, so counts by received date
+    taken then were too low.
+    """
+    earlier, later = two_latest_run_dates(spark, landing_dir)
+    before = [d for d in landed_run_dates(spark, landing_dir) if d <= earlier]
+    known = None
+    for d in before:
+        numbers = silver.silver_frame(spark, landing_dir, "complaints", d).select("odi_number")
+        known = numbers if known is None else known.union(numbers)
+    new = silver.silver_frame(spark, landing_dir, "complaints", later).select("odi_number", "make", "received_date")
+    late = new.where(F.col("odi_number").isNotNull() & (F.col("received_date") < F.lit(earlier)))
+    return late.join(known, "odi_number", "left_anti").groupBy("make").agg(
+        F.count("*").alias("late_complaints"),
+        F.min("received_date").alias("first_received"),
+        F.max("received_date").alias("last_received"),
+    )
+
+
+#: Drive types that vehicle models end in and complaint models leave out.
+DRIVE_SUFFIXES = ("AWD", "FWD", "RWD", "2WD", "4WD")
+
+
+def trends_unmatched_models(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Complaint models without economy figures that a vehicle model matches but for its drive suffix."""
+    key = ["model_year", "make", "model"]
+    complaints = complaint_counts_by_model(spark, landing_dir, run_date).na.drop(subset=key)
+    vehicles = fuel_economy_by_model(spark, landing_dir, run_date).select(*key)
+    suffix = rf" (?:{'|'.join(DRIVE_SUFFIXES)})$"
+    bare = vehicles.where(F.col("model").rlike(suffix)).select(
+        "model_year", "make", F.regexp_replace("model", suffix, "").alias("model"), F.col("model").alias("vehicle_model"))
+    candidates = bare.groupBy(*key).agg(F.array_sort(F.collect_set("vehicle_model")).alias("vehicle_models"))
+    return complaints.join(vehicles, key, "left_anti").join(candidates, key).select(*key, "complaint_count", "vehicle_models")
+
+
 def write_dated_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Store silver vehicles for the previous date, the latest, then the latest again."""
     old, new = two_latest_run_dates(spark, landing_dir)

@@ -177,10 +177,9 @@ def missing_columns_by_date(spark: SparkSession, landing_dir: str, dataset: str)
             F.coalesce("missing_columns", F.lit(contract.columns).cast("array<string>")).alias("missing_columns"),
         )
     else:
-        first = F.regexp_extract("body", r'^(?:[^"\r\n]++|"(?:[^"]++|"")*+"?)++', 0)
         headers = landing.select(
             "run_date",
-            F.transform(vehicle_csv.split_fields(first), lambda h: alias_name("vehicles", snake_name(h))).alias("names"),
+            F.transform(vehicle_csv.header_fields(F.col("body")), lambda h: alias_name("vehicles", snake_name(h))).alias("names"),
         )
         present = {c: F.max(F.array_contains("names", c)) for c in contract.columns}
         agg = headers.groupBy("run_date").agg(*[v.alias(k) for k, v in present.items()])
@@ -193,8 +192,13 @@ def schema_error(table: str, missing: list[str]) -> ValueError:
 
 
 def require_columns(spark: SparkSession, landing_dir: str, dataset: str, run_date: dt.date) -> None:
-    """Stop with ``[SCHEMA] <table>: missing required columns: [...]`` if needed."""
+    """Stop with ``[SCHEMA] <table>: missing required columns: [...]`` if needed.
+
+    Complaint columns go by position, so for complaints only an absent landing stops.
+    """
     if dataset == "complaints":
+        if read_dataset_landing(spark, landing_dir, dataset, run_date).isEmpty():
+            raise ValueError(f"no complaint file has landed for {run_date}")
         return
     rows = (
         missing_columns_by_date(spark, landing_dir, dataset)

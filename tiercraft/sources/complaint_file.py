@@ -67,69 +67,22 @@ def tokenize_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_widths(tokens: DataFrame) -> DataFrame:
-    """Width of each file: the field count of its first non-blank record.
+def file_widths(lines: DataFrame) -> DataFrame:
+    """``src_file`` and ``width``: the field count of each file's first record.
 
-    A partial aggregate over every tokenized line, so each task sends one
-    row per file it read.  :func:`first_record_widths` finds the same widths
-    while reading far less.
+    Nearly always that is line 1, which a pushed-down filter reads alone.  Only
+    files without a record there are searched for their first one.
     """
-    return (
-        tokens.where(~F.col("blank"))
-        .groupBy("src_file")
-        .agg(F.min_by("n_fields", "line_no").alias("width"))
-    )
-
+    first = tokenize_lines(lines.where(F.col("line_no") == 1)).where(~F.col("blank"))
+    late = lines.select("src_file").distinct().join(first, "src_file", "left_anti")
+    others = tokenize_lines(lines.join(late, "src_file", "left_semi")).where(~F.col("blank"))
+    records = first.unionByName(others)
+    return records.groupBy("src_file").agg(F.min_by("n_fields", "line_no").alias("width"))
 
-def first_record_widths(lines: DataFrame, max_files: int) -> DataFrame | None:
-    """Per-file widths read from each file's first lines only, or None if too many files.
 
-    The first line number of each file comes from the narrow ``src_file`` and
-    ``line_no`` columns; only those lines are then read in full, with a
-    ``line_no IN (...)`` filter the Parquet scan uses to skip row groups.
-    Files whose first line is blank move on to their next line.  At most
-    ``max_files`` (file, line) pairs reach the driver per step.
-    """
-    spark = lines.sparkSession
-    candidates = lines.groupBy("src_file").agg(F.min("line_no").alias("line_no"))
-    widths: dict[str, int] = {}
-    while True:
-        pairs = candidates.limit(max_files + 1).collect()
-        if len(pairs) > max_files:
-            return None
-        if not pairs:
-            break
-        wanted = spark.createDataFrame(pairs, "src_file string, line_no bigint")
-        numbers = sorted({p.line_no for p in pairs})
-        firsts = tokenize_lines(
-            lines.where(F.col("line_no").isin(numbers)).join(F.broadcast(wanted), ["src_file", "line_no"])
-        ).select("src_file", "line_no", "blank", "n_fields").collect()
-        # Keyed by file, so a repeated copy of a first line cannot repeat a file.
-        widths.update({r.src_file: r.n_fields for r in firsts if not r.blank})
-        blank = [(r.src_file, r.line_no) for r in firsts if r.blank]
-        if not blank:
-            break
-        after = spark.createDataFrame(blank, "src_file string, after bigint")
-        candidates = (
-            lines.join(F.broadcast(after), "src_file")
-            .where(F.col("line_no") > F.col("after"))
-            .groupBy("src_file").agg(F.min("line_no").alias("line_no"))
-        )
-    return spark.createDataFrame(sorted(widths.items()), "src_file string, width bigint")
-
-
-def classify_lines(lines: DataFrame, max_broadcast_files: int = 200_000) -> DataFrame:
-    """Tokenize and label every line ``blank``, ``too_wide``, ``bad_quote`` or ``kept``.
-
-    Per-file widths come from the files' first records and are broadcast
-    when there are at most ``max_broadcast_files`` files (one short row
-    each).  With more files, widths are aggregated from all lines and joined
-    back by a shuffle join on ``src_file``.
-    """
-    tokens = tokenize_lines(lines)
-    small = first_record_widths(lines, max_broadcast_files)
-    widths = F.broadcast(small) if small is not None else file_widths(tokens)
-    t = tokens.join(widths, "src_file", "left")
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Tokenize and label every line ``blank``, ``too_wide``, ``bad_quote`` or ``kept``."""
+    t = tokenize_lines(lines).join(file_widths(lines), "src_file", "left")
     status = (
         F.when(F.col("blank"), "blank")
         .when(F.col("n_fields") > F.col("width"), "too_wide")

@@ -19,39 +19,41 @@ def scan_elements(pages: DataFrame) -> DataFrame:
     """One row per ``fuel_stations`` element: ``page_id, run_date, pos, station``.
 
     ``pos`` is the zero-based position in the page's array; source order is
-    ``page_id`` then ``pos``.
+    ``page_id`` then ``pos``.  A body that is not valid JSON, such as a page cut
+    short on its way, stops the job.
     """
-    stations = F.from_json("body", "fuel_stations array<string>").getField("fuel_stations")
+    parsed = F.from_json("body", "fuel_stations array<string>", {"mode": "FAILFAST"})
+    stations = parsed.getField("fuel_stations")
     return pages.select(
         "page_id", "run_date", F.posexplode(stations).alias("pos", "station")
     )
 
 
-_FLATTEN_SQL = """
-WITH RECURSIVE leaves(page_id, pos, name, value) AS (
-  SELECT s.page_id, s.pos, e.key, e.value
-  FROM {elements} AS s, LATERAL variant_explode(parse_json(s.station)) AS e
-  UNION ALL
-  SELECT l.page_id, l.pos, l.name || '.' || e.key, e.value
-  FROM leaves AS l, LATERAL variant_explode(l.value) AS e
-  WHERE startswith(to_json(l.value), '{{')
-)
-SELECT page_id, pos, name,
-       CASE WHEN is_variant_null(value) THEN NULL ELSE to_json(value) END AS value
-FROM leaves
-WHERE NOT startswith(to_json(value), '{{')
-"""
-
-
 def flatten_elements(spark: SparkSession, elements: DataFrame) -> DataFrame:
     """One row per element and leaf key: ``page_id, pos, name, value``.
 
-    Nested objects expand to ``parent.child`` names at any depth (a recursive
-    query over Spark's VARIANT type); arrays stay whole.  ``value`` is the
-    leaf as JSON text, so the number 123 gives ``123`` and the text "123"
-    gives ``"123"``; JSON null gives null.
+    Nested objects expand to ``parent.child`` names at any depth; arrays stay
+    whole.  ``value`` is the leaf as JSON text, so the number 123 gives ``123``
+    and the text "123" gives ``"123"``; JSON null gives null.
+
+    The merged schema of all elements tells how many levels there can be: one
+    step for each object type in it, each of which opens the objects left.
     """
-    return spark.sql(_FLATTEN_SQL, elements=elements.select("page_id", "pos", "station"))
+    parsed = elements.select("page_id", "pos", F.parse_json("station").alias("value"))
+    schema = parsed.agg(F.schema_of_variant_agg("value")).first()[0] or ""
+    leaves = spark.sql(
+        "SELECT s.page_id, s.pos, e.key AS name, e.value FROM {parsed} AS s, LATERAL variant_explode(s.value) AS e",
+        parsed=parsed,
+    )
+    for _ in range(schema.count("OBJECT<") - 1):
+        leaves = spark.sql(
+            """SELECT l.page_id, l.pos, concat_ws('.', l.name, e.key) AS name, coalesce(e.value, l.value) AS value
+            FROM {leaves} AS l,
+            LATERAL variant_explode_outer(CASE WHEN startswith(to_json(l.value), '{{') THEN l.value END) AS e""",
+            leaves=leaves,
+        )
+    text = F.when(~F.is_variant_null("value"), F.to_json("value"))
+    return leaves.select("page_id", "pos", "name", text.alias("value")).where("value IS NULL OR NOT startswith(value, '{')")
 
 
 def element_fields(elements: DataFrame) -> DataFrame:

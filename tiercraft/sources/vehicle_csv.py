@@ -28,31 +28,32 @@ def split_fields(record: Column) -> Column:
     )
 
 
+def header_fields(body: Column) -> Column:
+    """Column names of a whole CSV file as written: the fields of its first line that isn't blank."""
+    return split_fields(F.regexp_extract(body, _RECORD, 0))
+
+
 def scan_records(files: DataFrame) -> DataFrame:
     """One row per record: ``file_name, run_date, rec_no, header, fields``.
 
     ``rec_no`` is 1 for the first record after the header.  Blank lines give
     no rows.  A record wider than its header stops the job.
+
+    Every record is split once, before the file's records become rows, so
+    time and memory grow with the size of the file.
     """
-    recs = files.select(
-        "file_name", "run_date",
-        F.regexp_extract_all("body", F.lit(_RECORD), 0).alias("recs"),
-    )
-    exploded = recs.select(
-        "file_name", "run_date",
-        split_fields(F.get(F.col("recs"), 0)).alias("header"),
-        F.posexplode(F.slice("recs", 2, F.greatest(F.size("recs") - 1, F.lit(0)))).alias("pos", "rec"),
+    records = F.regexp_extract_all("body", F.lit(_RECORD), 0)
+    split = files.select(
+        "file_name", "run_date", header_fields(F.col("body")).alias("header"),
+        F.transform(F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0))), split_fields).alias("records"),
     )
-    fields = split_fields(F.col("rec"))
+    exploded = split.select("file_name", "run_date", "header", F.posexplode("records").alias("pos", "fields"))
     checked = F.when(
-        F.size(fields) > F.size("header"),
+        F.size("fields") > F.size("header"),
         F.raise_error(F.concat(F.lit("CSV record wider than its header in "), F.col("file_name"))),
-    ).otherwise(fields)
+    ).otherwise(F.col("fields"))
     return exploded.select(
-        "file_name", "run_date",
-        (F.col("pos") + 1).cast("bigint").alias("rec_no"),
-        "header",
-        checked.alias("fields"),
+        "file_name", "run_date", (F.col("pos") + 1).cast("bigint").alias("rec_no"), "header", checked.alias("fields")
     )
 
 
