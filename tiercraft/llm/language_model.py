@@ -264,4 +264,5 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~held_out(F.col("doc_id")))
     counts = save(count_words(training), "word-counts")
     scored = with_log_probability(docs, train(training), counts)
-    return scored.withColumn("held_out", held_out(F.col("doc_id")))
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
