@@ -2,9 +2,9 @@
 
 Matched keys take every non-key value from staging (nulls included); new
 keys are inserted; target rows whose key is not staged stay as they are.
-Nothing is deleted.  The merge is an anti join plus a union: the target
-rows not in staging, then all staging rows.  Keys match null-safely by
-default, so repeating a load changes nothing.
+Nothing is deleted.  The merge is one full join by key, which also tells new
+keys from matched ones.  Keys match null-safely by default, so repeating a
+load changes nothing.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiercraft.operators.joins import null_safe_join
-
 
 class RepeatedStagingKey(ValueError):
     """Staging holds a key more than once; the merge would be ambiguous."""
@@ -52,32 +50,24 @@ def staging_stats(staging: DataFrame, key: Sequence[str]) -> dict[str, int]:
     return {k: int(row[k]) for k in ("staged_rows", "null_key_rows", "max_repeats")}
 
 
-def target_stats(target: DataFrame, staging: DataFrame, key: Sequence[str], null_safe: bool = True) -> tuple[int, int]:
-    """Rows of the target, and how many of them a merge of ``staging`` updates."""
-    flagged = staging.select(*key).withColumn("__staged", F.lit(True))
-    if null_safe:
-        j = null_safe_join(target.select(*key), flagged, key, "left")
-    else:
-        j = target.select(*key).join(flagged, list(key), "left")
-    row = j.agg(F.count(F.lit(1)).alias("n"), F.count("__staged").alias("m")).first()
-    return int(row["n"]), int(row["m"])
+def paired_rows(target: DataFrame, staging: DataFrame, key: Sequence[str], null_safe: bool = True) -> DataFrame:
+    """Target and staged row of every key side by side, as structs ``old`` and ``new`` (null if absent)."""
+    cols = [F.col(c) for c in target.columns]
+    old = target.select(F.struct(*cols).alias("old"))
+    new = staging.select(F.struct(*cols).alias("new"))
+    match = None
+    for k in key:
+        a, b = F.col("old")[k], F.col("new")[k]
+        same = a.eqNullSafe(b) if null_safe else a == b
+        match = same if match is None else match & same
+    return old.join(new, match, "full")
+
+
+def merged_rows(pairs: DataFrame) -> DataFrame:
+    """The merged table of :func:`paired_rows`: the staged row where there is one, else the target's."""
+    return pairs.select(F.coalesce("new", "old").alias("row")).select("row.*")
 
 
 def merge(target: DataFrame, staging: DataFrame, key: Sequence[str], null_safe: bool = True) -> DataFrame:
     """The merged table: unmatched target rows plus every staged row."""
-    cols = target.columns
-    staging = staging.select(*cols)
-    if null_safe:
-        kept = null_safe_join(target, staging.select(*key), key, "left_anti")
-    else:
-        kept = target.join(staging.select(*key), list(key), "left_anti")
-    return kept.select(*cols).unionByName(staging)
-
-
-def null_key_rows(staging: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Staged rows with a null key part (reported, and matched null-safely)."""
-    cond = None
-    for k in key:
-        c = F.col(k).isNull()
-        cond = c if cond is None else cond | c
-    return staging.where(cond)
+    return merged_rows(paired_rows(target, staging, key, null_safe))

@@ -12,17 +12,19 @@ checkpoint folder and return what they stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercraft.contracts import GOLD, STATIONS, VEHICLES
+from tiercraft.contracts import COMPLAINTS, GOLD, STATIONS, VEHICLES
 from tiercraft.functions import cleaning as C
 from tiercraft.functions.naming import alias_name, snake_name
 from tiercraft.operators import aggregates as A
 from tiercraft.operators import approx, compare, quality
 from tiercraft.operators.dedup import VALID_ROWS, keep_first
-from tiercraft.plans import gold, refresh, report, serving, silver
+from tiercraft.plans import gold, refresh, report, retention, serving, silver
 from tiercraft.plans.concurrent import run_all
 from tiercraft.session import new_workspace
 from tiercraft.sources import catalog as cat
@@ -45,6 +47,10 @@ def _run_date(spark: SparkSession, landing_dir: str, run_date: dt.date | None) -
     return run_date if run_date is not None else latest_run_date(spark, landing_dir)
 
 
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
 def _lines(spark, landing_dir, run_date=None) -> DataFrame:
     return read_landing(spark, landing_dir, "complaint_lines", run_date)
 
@@ -294,9 +300,9 @@ def silver_null_rates(spark: SparkSession, landing_dir: str, run_date: dt.date |
     return out.select("dataset", "column", F.col("ordinal").cast("int"), "null_rate")
 
 
-def top_null_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
+def top_null_rates(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """The eight highest silver null rates per dataset, as rounded percentages."""
-    return quality.top_null_rates(silver_null_rates(spark, landing_dir))
+    return quality.top_null_rates(silver_null_rates(spark, landing_dir, run_date))
 
 
 def silver_row_audit(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
@@ -364,9 +370,9 @@ def build_gold_layer(spark: SparkSession, landing_dir: str, run_date: dt.date |
     return gold.read_sizes(store, d).select("gold_table", "rows")
 
 
-def gold_table_sizes(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Row count of each stored gold table of the latest date."""
-    return build_gold_layer(spark, landing_dir)
+def gold_table_sizes(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Row count of each stored gold table of one date."""
+    return build_gold_layer(spark, landing_dir, run_date)
 
 
 def gold_key_violations(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
@@ -390,7 +396,7 @@ def refresh_run_date(spark: SparkSession, landing_dir: str, run_date: dt.date |
 
 
 def backfill_run_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Refresh every landed run date, oldest first; failing dates are left out."""
+    """Refresh every landed run date, oldest first; returns the tables written.  Failures are logged."""
     store = _store(spark, "backfill_run_dates")
     results = refresh.backfill(spark, store, landing_dir)
     rows = [(d, t.layer, t.table_name, t.rows) for d, t in results if isinstance(t, refresh.TableWritten)]
@@ -421,26 +427,21 @@ def reconcile_complaint_counts(spark: SparkSession, landing_dir: str) -> DataFra
     run_all([(lambda d=d: build(d)) for d in dates])
     # Each source contributes (run_date, metric, value) rows; one grouped
     # aggregate then lays the metrics of a date side by side.
-    metrics = None
-    for d in dates:
-        for part in (
-            silver.read_audit(store, "complaints", d).select(
-                F.lit("kept_records").alias("metric"), F.col("parsed_rows").alias("value")),
-            silver.read_silver(store, "complaints", d).agg(
-                F.lit("silver_keys").alias("metric"), F.count("odi_number").alias("value")),
-            gold.read_gold(store, "complaints_by_make_model_year", d).select(
-                F.explode(F.array(
-                    F.struct(F.lit("gold_total").alias("metric"), F.col("complaint_count").alias("value")),
-                    F.struct(F.lit("gold_groups").alias("metric"), F.lit(1).cast("bigint").alias("value")),
-                )).alias("m")).select("m.*"),
-            gold.read_gold(store, "vehicle_trends", d).select(
-                F.explode(F.array(
-                    F.struct(F.lit("trends_total").alias("metric"), F.col("complaint_count").alias("value")),
-                    F.struct(F.lit("trends_groups").alias("metric"), F.lit(1).cast("bigint").alias("value")),
-                )).alias("m")).select("m.*"),
-        ):
-            rows = part.select(F.lit(d).alias("run_date"), "metric", F.col("value").cast("bigint").alias("value"))
-            metrics = rows if metrics is None else metrics.unionByName(rows)
+    def values(frame: DataFrame, **metrics) -> DataFrame:
+        pairs = [F.struct(F.lit(n).alias("metric"), v.cast("bigint").alias("value")) for n, v in metrics.items()]
+        return frame.select("run_date", F.explode(F.array(*pairs)).alias("m")).select("run_date", "m.*")
+
+    def stored(table: str) -> DataFrame:
+        return store.read_all("gold", table, gold.gold_contract(table).schema)
+
+    one, total = F.lit(1), F.col("complaint_count")
+    metrics = (
+        values(store.read_all("audit", "silver_complaints", silver.AUDIT_SCHEMA), kept_records=F.col("parsed_rows"))
+        .union(values(store.read_all("silver", "complaints", COMPLAINTS.schema),
+                      silver_keys=F.col("odi_number").isNotNull()))
+        .union(values(stored("complaints_by_make_model_year"), gold_total=total, gold_groups=one))
+        .union(values(stored("vehicle_trends"), trends_total=total, trends_groups=one))
+    )
     names = ["kept_records", "silver_keys", "gold_total", "trends_total", "gold_groups", "trends_groups"]
     out = metrics.groupBy("run_date").agg(*[
         F.coalesce(F.sum(F.when(F.col("metric") == n, F.col("value"))), F.lit(0)).cast("bigint").alias(n)
@@ -561,13 +562,38 @@ def load_gold_serving(spark: SparkSession, landing_dir: str) -> DataFrame:
     return serving.as_frame(spark, serving.load_gold(spark, store, new))
 
 
+def serving_table_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load the two latest dates, then list every version of each serving table and what its load changed."""
+    store = _store(spark, "serving_table_history")
+    old, new = _load_two_dates(spark, landing_dir, store)
+    serving.load_gold(spark, store, new)
+    return _union(serving.table_history(spark, store, g.name) for g in GOLD)
+
+
+def remove_superseded_versions(spark: SparkSession, landing_dir: str, keep: int = 1) -> DataFrame:
+    """Refresh and load two dates, the latest refreshed twice, then delete the versions that were replaced.
+
+    Returns per table, and run date for silver and gold, how many versions remain
+    and the rows of the current one.
+    """
+    store = _store(spark, "remove_superseded_versions")
+    old, new = two_latest_run_dates(spark, landing_dir)
+    run_all([(lambda d=d: refresh.refresh_run_date(spark, store, landing_dir, d)) for d in (old, new)])
+    refresh.refresh_run_date(spark, store, landing_dir, new)
+    for d in (old, new):
+        serving.load_gold(spark, store, d)
+    return retention.remove_superseded(store, keep)
+
+
 # ------------------------------------------------------------- catalogue and report
 def catalog_landings(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Catalogue every landed object; stored per run date with the landing."""
     store = _store(spark, "catalog_landings")
     catalog = cat.catalog_landings(spark, landing_dir)
-    for d in landed_run_dates(spark, landing_dir):
-        report.save_catalog(store, catalog, d)
+    # Computed once, then stored per date.
+    whole = store.write_version(catalog, report.CATALOG_LAYER, "all_dates")
+    catalog = spark.read.schema(catalog.schema).parquet(whole)
+    run_all([(lambda d=d: report.save_catalog(store, catalog, d)) for d in landed_run_dates(spark, landing_dir)])
     return store.read_all(report.CATALOG_LAYER, report.CATALOG_TABLE, report.CATALOG_SCHEMA).select(
         "object_path", "dataset", "run_date", "url", "downloaded_at", "params",
         "status_code", "bytes_written", "has_log",
@@ -579,11 +605,13 @@ def landing_integrity(spark: SparkSession, landing_dir: str) -> DataFrame:
     return cat.landing_integrity(spark, landing_dir)
 
 
+STEPS = ("catalog", "silver", "gold", "load", "report")
+
+
 def daily(spark: SparkSession, store: SnapshotStore, landing_dir: str, run_date: dt.date,
-          steps: tuple[str, ...] = ("catalog", "silver", "gold", "load", "report")) -> str | None:
-    """The scheduled run for one date; selected steps always run in this order."""
-    order = ("catalog", "silver", "gold", "load", "report")
-    chosen = [s for s in order if s in set(steps)]
+          steps: tuple[str, ...] = STEPS) -> str | None:
+    """The scheduled run for one date; selected steps always run in the order of ``STEPS``."""
+    chosen = [s for s in STEPS if s in set(steps)]
     path = None
     for s in chosen:
         if s == "catalog":
@@ -607,13 +635,19 @@ def write_run_report(spark: SparkSession, landing_dir: str, run_date: dt.date |
     return report.read_run_report(spark, path)
 
 
-def daily_run(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Full daily run of the latest date after the previous date was loaded."""
+def daily_run(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None,
+              steps: tuple[str, ...] = STEPS) -> DataFrame:
+    """Daily run of one date after the landed date before it, if any, was loaded.
+
+    Returns the report row, or no row when ``steps`` leaves the report out.
+    """
     store = _store(spark, "daily_run")
-    old, new = two_latest_run_dates(spark, landing_dir)
-    daily(spark, store, landing_dir, old)
-    path = daily(spark, store, landing_dir, new)
-    return report.read_run_report(spark, path)
+    d = _run_date(spark, landing_dir, run_date)
+    for earlier in [x for x in landed_run_dates(spark, landing_dir) if x < d][-1:]:
+        daily(spark, store, landing_dir, earlier)
+    if daily(spark, store, landing_dir, d, steps) is None:
+        return report.public_columns(spark.createDataFrame([], report.REPORT_SCHEMA))
+    return report.current_report(spark, store, d)
 
 
 # ------------------------------------------------------------- estimates

@@ -15,6 +15,8 @@ uninterrupted refresh.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,8 @@ from tiercraft.plans.concurrent import run_all
 from tiercraft.sources.landings import dataset_run_dates
 from tiercraft.sources.snapshots import SnapshotStore
 
+log = logging.getLogger(__name__)
+
 DATASETS = ("complaints", "stations", "vehicles")
 
 
@@ -132,8 +136,9 @@ def backfill(
 ) -> list[tuple[dt.date, TableWritten | Exception]]:
     """Refresh every landed run date, oldest first.
 
-    A date missing one of the three datasets fails alone; its error is
-    returned in place of its tables and the other dates still run.
+    A date missing one of the three datasets fails alone and the other dates
+    still run.  Each error is logged and returned, after the tables that its date
+    did write.
     """
     per_dataset = dataset_run_dates(spark, landing_dir)
     all_dates = sorted(set().union(*per_dataset.values()))
@@ -141,15 +146,27 @@ def backfill(
     for d in all_dates:
         missing = [ds for ds in DATASETS if d not in per_dataset[ds]]
         if missing:
-            out.append((d, LookupError(f"run date {d} has no landing for {missing}")))
-            continue
-        try:
-            for t in refresh_run_date(spark, store, landing_dir, d):
-                out.append((d, t))
-        except Exception as e:  # a failing date must not stop the others
-            out.append((d, e))
+            steps = [LookupError(f"run date {d} has no landing for {missing}")]
+        else:
+            steps = run_all([
+                (lambda ds=ds: _attempt(lambda: refresh_silver(spark, store, landing_dir, d, (ds,)))) for ds in DATASETS
+            ])
+            if not any(isinstance(s, Exception) for s in steps):
+                steps.append(_attempt(lambda: refresh_gold(spark, store, d)))
+        failed = [s for s in steps if isinstance(s, Exception)]
+        for error in failed:
+            log.error("run date %s failed: %s", d, error)
+        out += [(d, t) for s in steps if s not in failed for t in s] + [(d, e) for e in failed]
     return out
 
 
+def _attempt(step: Callable[[], list[TableWritten]]) -> list[TableWritten] | Exception:
+    """The tables a step wrote, or its error, so that one failing date doesn't stop the others."""
+    try:
+        return step()
+    except Exception as error:
+        return error
+
+
 def as_frame(spark: SparkSession, tables: list[TableWritten]) -> DataFrame:
     return spark.createDataFrame([(t.layer, t.table_name, t.rows) for t in tables], RESULT_SCHEMA)

@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 from tiercraft.contracts import GOLD
 from tiercraft.plans.gold import read_sizes
 from tiercraft.plans.silver import read_audit
-from tiercraft.sources.snapshots import SnapshotStore
+from tiercraft.sources.snapshots import SnapshotNotFound, SnapshotStore
 
 DATASET_ORDER = ("complaints", "stations", "vehicles")
+#: How each source was read, for readers of the saved report.
+SOURCE_NOTES = {
+    "complaints": "tab-separated records; records wider than the file's first one or with broken quotes are skipped",
+    "stations": "pages of the station API; failed attempts hold no stations",
+    "vehicles": "CSV files, columns matched by name",
+}
 # Timestamps are saved with microseconds and an explicit offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CATALOG_LAYER, CATALOG_TABLE = "catalog", "landings"
+REPORT_TABLE = ("reports", "run_report")
 
 
 def save_catalog(store: SnapshotStore, catalog: DataFrame, run_date: dt.date) -> str:
@@ -73,6 +80,7 @@ def report_frame(spark: SparkSession, store: SnapshotStore, run_date: dt.date) -
         parts.append(a.select(F.struct(
             "dataset", "silver_rows", "duplicates_removed", "dropped_missing_core",
             _top_rates(F.col("null_rates")).alias("top_null_rates_pct"), "output",
+            F.lit(SOURCE_NOTES[d]).alias("note"),
         ).alias("silver")))
     parts.append(read_sizes(store, run_date).select(F.struct("gold_table", "rows", "output").alias("gold")))
     tagged = parts[0]
@@ -109,24 +117,31 @@ def public_columns(report: DataFrame) -> DataFrame:
 
 
 def write_run_report(spark: SparkSession, store: SnapshotStore, run_date: dt.date) -> str:
-    """Save the report of ``run_date`` as one JSON document; returns its folder."""
-    report = report_frame(spark, store, run_date)
-    out = store.table_path("reports", "run_report") + f"/run_date={run_date.isoformat()}"
-    path = f"{out}/v={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-    (
-        report.coalesce(1).write.option("ignoreNullFields", False)
-        .option("timestampFormat", TIMESTAMP_FORMAT).json(path)
-    )
+    """Save the report of ``run_date`` as one JSON document; returns its folder.
+
+    The document replaces the one that an earlier run with ``store`` wrote.
+    """
+    path = store.write_json(report_frame(spark, store, run_date).coalesce(1), *REPORT_TABLE, run_date,
+                            ignoreNullFields=False, timestampFormat=TIMESTAMP_FORMAT)
+    store.remove_superseded(store.date_path(*REPORT_TABLE, run_date))
     return path
 
 
+def current_report(spark: SparkSession, store: SnapshotStore, run_date: dt.date) -> DataFrame:
+    """The newest saved report of ``run_date`` (public columns)."""
+    path = store.current_version(*REPORT_TABLE, run_date)
+    if path is None:
+        raise SnapshotNotFound(f"no report for run date {run_date.isoformat()}")
+    return read_run_report(spark, path)
+
+
 REPORT_SCHEMA = (
     "run_date string, generated_at_utc timestamp, "
     "extract array<struct<object_path:string,dataset:string,url:string,downloaded_at:timestamp,"
     "status_code:int,bytes_written:bigint>>, "
     "silver array<struct<dataset:string,silver_rows:bigint,duplicates_removed:bigint,"
     "dropped_missing_core:bigint,top_null_rates_pct:array<struct<column:string,null_pct:double>>,"
-    "output:string>>, "
+    "output:string,note:string>>, "
     "gold array<struct<gold_table:string,rows:bigint,output:string>>"
 )
 

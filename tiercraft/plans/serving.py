@@ -10,9 +10,11 @@ rerunning the load ends exactly as one clean load (the merge is idempotent).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import uuid
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiercraft.contracts import GOLD, gold_contract
@@ -22,6 +24,8 @@ from tiercraft.plans.gold import read_gold
 from tiercraft.sources.snapshots import SnapshotStore
 
 SERVING = "serving"
+#: Stands before the loaded run date in the name of a serving table's version.
+LOAD_MARK = "-load-"
 
 
 @dataclass
@@ -41,20 +45,17 @@ LOAD_SCHEMA = T.StructType([
     T.StructField("updated_rows", T.LongType()),
     T.StructField("total_rows", T.LongType()),
 ])
+LOAD_AUDIT_SCHEMA = T.StructType([*LOAD_SCHEMA.fields, T.StructField("null_key_rows", T.LongType())])
 
 
 def current_serving(store: SnapshotStore, table: str) -> DataFrame | None:
     return store.read_current(SERVING, table, gold_contract(table).schema)
 
 
-def ensure_serving(spark: SparkSession, store: SnapshotStore, table: str) -> DataFrame:
-    """The current serving table, created empty with the gold schema if absent."""
+def serving_or_empty(spark: SparkSession, store: SnapshotStore, table: str) -> DataFrame:
+    """The current serving table, or an empty one of the gold schema before the first load."""
     cur = current_serving(store, table)
-    if cur is None:
-        empty = spark.createDataFrame([], gold_contract(table).schema)
-        store.write_version(empty.coalesce(1), SERVING, table)
-        cur = current_serving(store, table)
-    return cur
+    return spark.createDataFrame([], gold_contract(table).schema) if cur is None else cur
 
 
 def upsert_table(
@@ -63,29 +64,93 @@ def upsert_table(
     table: str,
     staging: DataFrame,
     null_safe: bool = True,
+    run_date: dt.date | None = None,
 ) -> LoadResult:
-    """Merge ``staging`` into serving table ``table`` as a new version."""
+    """Merge ``staging`` into serving table ``table`` as a new version.
+
+    The counts come from the job that writes the version.  ``run_date`` is kept
+    in the version's name, for :func:`table_history`.
+    """
     key = gold_contract(table).key
     stats = upsert.staging_stats(staging, key)
     if stats["max_repeats"] > 1:
         raise upsert.RepeatedStagingKey(f"{table}: staging repeats a key; serving table left unchanged")
-    target = ensure_serving(spark, store, table)
-    existing, updated = upsert.target_stats(target, staging, key, null_safe)
-    merged = upsert.merge(target, staging, key, null_safe)
-    store.write_version(merged, SERVING, table)
-    staged = stats["staged_rows"]
-    return LoadResult(table, staged, staged - updated, updated, existing - updated + staged,
-                      stats["null_key_rows"])
+    pairs = upsert.paired_rows(serving_or_empty(spark, store, table), staging, key, null_safe)
+    counts = Observation(f"load_{table}_{uuid.uuid4().hex}")
+    counted = pairs.observe(
+        counts,
+        F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull()).alias("updated"),
+        F.count(F.lit(1)).alias("total"),
+    )
+    label = "" if run_date is None else f"{LOAD_MARK}{run_date.isoformat()}"
+    store.write_version(upsert.merged_rows(counted), SERVING, table, label)
+    staged, updated = stats["staged_rows"], int(counts.get["updated"])
+    return LoadResult(table, staged, staged - updated, updated, int(counts.get["total"]), stats["null_key_rows"])
 
 
 def load_gold(
     spark: SparkSession, store: SnapshotStore, run_date: dt.date, null_safe: bool = True
 ) -> list[LoadResult]:
-    """Upsert the four gold snapshots of ``run_date`` into their serving tables."""
-    return run_all([
-        (lambda g=g: upsert_table(spark, store, g.name, read_gold(store, g.name, run_date), null_safe))
+    """Upsert the four gold snapshots of ``run_date`` into their serving tables.
+
+    The counts of the load, rows with a null key part included, are stored as
+    ``audit/serving_loads`` of that date.
+    """
+    results = run_all([
+        (lambda g=g: upsert_table(spark, store, g.name, read_gold(store, g.name, run_date), null_safe, run_date))
         for g in GOLD
     ])
+    loads = spark.createDataFrame([astuple(r) for r in results], LOAD_AUDIT_SCHEMA)
+    store.write(loads.coalesce(1), "audit", "serving_loads", run_date)
+    return results
+
+
+def read_loads(store: SnapshotStore, run_date: dt.date) -> DataFrame:
+    """Stored counts of the last load of ``run_date``, one row per serving table."""
+    return store.read("audit", "serving_loads", run_date, LOAD_AUDIT_SCHEMA)
+
+
+def _same_value(a: Column, b: Column, kind: T.DataType) -> Column:
+    """Equal, nulls included; doubles may differ by rounding, as sums in another order do."""
+    same = a.eqNullSafe(b)
+    if isinstance(kind, T.DoubleType):
+        close = F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b))
+        same = same | F.coalesce(close, F.lit(False))
+    return same
+
+
+def table_history(spark: SparkSession, store: SnapshotStore, table: str) -> DataFrame:
+    """Every stored version of a serving table, the date it loaded and what that load changed.
+
+    Versions count from the oldest one still stored.  Loads never delete rows, so
+    a key without a row in the version before is new.
+    """
+    contract = gold_contract(table)
+    folder = store.table_path(SERVING, table)
+    names = [v for v in store.committed_versions(folder) if LOAD_MARK in v]
+    versions = spark.createDataFrame(
+        [(table, i, v, dt.date.fromisoformat(v.split(LOAD_MARK)[1])) for i, v in enumerate(names, start=1)],
+        "serving_table string, version bigint, folder string, load_run_date date",
+    )
+    if not names:
+        return versions.select("serving_table", "version", "load_run_date",
+                               *[F.lit(0).cast("bigint").alias(c) for c in ("total_rows", "inserted_rows", "changed_rows")])
+    others = [f for f in contract.schema.fields if f.name not in contract.key]
+    rows = None
+    for i, v in enumerate(names, start=1):
+        part = spark.read.schema(contract.schema).parquet(f"{folder}/{v}").withColumn("version", F.lit(i).cast("bigint"))
+        rows = part if rows is None else rows.unionByName(part)
+    before = F.lag(F.struct(*[f.name for f in others])).over(Window.partitionBy(*contract.key).orderBy("version"))
+    same = F.lit(True)
+    for f in others:
+        same = same & _same_value(F.col(f.name), F.col("before")[f.name], f.dataType)
+    counts = rows.withColumn("before", before).groupBy("version").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col("before").isNull()).alias("inserted_rows"),
+        F.count_if(F.col("before").isNotNull() & ~same).alias("changed_rows"),
+    )
+    return versions.join(counts, "version", "left").na.fill(0).select(
+        "serving_table", "version", "load_run_date", "total_rows", "inserted_rows", "changed_rows")
 
 
 def serving_sizes(spark: SparkSession, store: SnapshotStore) -> DataFrame:

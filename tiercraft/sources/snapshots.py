@@ -17,15 +17,15 @@ newest version that has the marker.  So:
   marker and the previous version stays current;
 * readers never see a mix of old and new rows.
 
-Versions sort by UTC time of writing.  Old versions are kept; they are
-what makes replacement atomic for concurrent readers.
+Versions sort by UTC time of writing.  Replaced versions stay until
+``remove_superseded`` deletes them, so readers of an old version are not cut off.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,8 @@ class SnapshotStore:
 
     spark: SparkSession
     root: str
+    #: Version folders whose write by this object has ended, well or not.
+    ended: set[str] = field(default_factory=set)
 
     # -- file system helpers (Hadoop FileSystem, so any cluster store works)
     def _path(self, path: str):
@@ -92,10 +94,38 @@ class SnapshotStore:
     # -- dated tables
     def write(self, df: DataFrame, layer: str, table: str, run_date: dt.date) -> str:
         """Store ``df`` as the snapshot of ``run_date``; returns its folder."""
-        out = f"{self.date_path(layer, table, run_date)}/{version_name()}"
-        df.write.mode("errorifexists").parquet(out)
+        return self._write(df, f"{self.date_path(layer, table, run_date)}/{version_name()}")
+
+    def write_json(self, df: DataFrame, layer: str, table: str, run_date: dt.date, **options) -> str:
+        """:meth:`write` as JSON lines, with the options of Spark's JSON writer."""
+        return self._write(df, f"{self.date_path(layer, table, run_date)}/{version_name()}", "json", **options)
+
+    def _write(self, df: DataFrame, out: str, file_format: str = "parquet", **options) -> str:
+        try:
+            df.write.mode("errorifexists").format(file_format).options(**options).save(out)
+        finally:
+            self.ended.add(out)
         return out
 
+    # -- retention
+    def remove_superseded(self, folder: str, keep: int = 1) -> list[str]:
+        """Delete the versions in ``folder`` that newer ones replaced; returns their folders.
+
+        The ``keep`` newest committed versions stay.  Leftovers of writes that
+        never committed go too.  Only versions that this object wrote are deleted.
+        The marker goes first, so a deletion that stops midway leaves no version
+        that looks whole.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        kept = set(self.committed_versions(folder)[-keep:])
+        stale = [f"{folder}/{v}" for v in self.subdirs(folder) if v not in kept and f"{folder}/{v}" in self.ended]
+        for path in stale:
+            fs = self._fs(path)
+            fs.delete(self._path(f"{path}/{SUCCESS}"), False)
+            fs.delete(self._path(path), True)
+        return stale
+
     def current_version(self, layer: str, table: str, run_date: dt.date) -> str | None:
         folder = self.date_path(layer, table, run_date)
         committed = self.committed_versions(folder)
@@ -151,10 +181,9 @@ class SnapshotStore:
         return df.select(F.to_date(folder_date).alias("run_date"), *df.columns)
 
     # -- undated tables (serving tables)
-    def write_version(self, df: DataFrame, layer: str, table: str) -> str:
-        out = f"{self.table_path(layer, table)}/{version_name()}"
-        df.write.mode("errorifexists").parquet(out)
-        return out
+    def write_version(self, df: DataFrame, layer: str, table: str, label: str = "") -> str:
+        """Store ``df`` as the table's new version; ``label`` ends the version's name."""
+        return self._write(df, f"{self.table_path(layer, table)}/{version_name()}{label}")
 
     def current_table_version(self, layer: str, table: str) -> str | None:
         folder = self.table_path(layer, table)
