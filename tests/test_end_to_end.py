@@ -147,7 +147,12 @@ def test_load_and_report(spark, store):
     assert len(row.silver[0].top_null_rates_pct) == 8
     saved = open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".json")][0]).read()
     assert "not-a-real-key" not in saved
-    assert '"output"' in saved
+    assert '"output"' in saved and '"note"' in saved
+    assert {r.serving_table: r.null_key_rows for r in serving.read_loads(store, D).collect()} == {
+        name: r.null_key_rows for name, r in loads.items()}
+    again = report.write_run_report(spark, store, D)
+    assert os.listdir(os.path.dirname(again)) == [os.path.basename(again)]
+    assert report.current_report(spark, store, D).first().run_date == "2026-03-03"
 
 
 def test_resume_redoes_an_interrupted_rewrite(spark, landing, tmp_path):
