@@ -1,13 +1,16 @@
 """Streams over landed objects end as the batch ingest does, across a restart."""
 
 import os
+import pathlib
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.conftest import LATEST, as_rows
+from tests.conftest import LATEST, PREVIOUS, as_rows
 from tiercraft.contracts import silver_contract
-from tiercraft.plans import silver
+from tiercraft.plans import jobs, serving, silver
+from tiercraft.sources.catalog import catalog_landings
+from tiercraft.sources.snapshots import SnapshotStore
 from tiercraft.streaming import derived_streams as DS
 from tiercraft.streaming import silver_stream as SS
 from tiercraft.operators import aggregates as A
@@ -56,3 +59,47 @@ def test_streamed_counts_equal_gold(spark, landing, tmp_path):
     got = DS.read_complaint_counts(spark, counts, LATEST)
     want = A.complaints_by_make_model_year(silver.silver_frame(spark, landing, "complaints", LATEST))
     assert as_rows(got, want.columns) == as_rows(want, want.columns)
+
+
+def test_streamed_serving_table_survives_a_restart(spark, landing, tmp_path):
+    """Replaying a date's upsert, as after a stop before it was noted, changes nothing."""
+    outs = {}
+    for dataset in ("complaints", "vehicles"):
+        src, outs[dataset] = tmp_path / dataset, str(tmp_path / f"out-{dataset}")
+        src.mkdir()
+        n = feed(landing, dataset, src, 0, 1)
+        SS.start_silver_stream(spark, f"{src}/*.parquet", dataset, outs[dataset], f"{src}-ck").awaitTermination()
+        feed(landing, dataset, src, 1, n)
+        SS.start_silver_stream(spark, f"{src}/*.parquet", dataset, outs[dataset], f"{src}-ck").awaitTermination()
+    store = SnapshotStore(spark, str(tmp_path / "warehouse"))
+    assert DS.upsert_completed_trends(spark, store, *outs.values(), drained=False) == [PREVIOUS]
+    assert DS.upsert_completed_trends(spark, store, *outs.values(), drained=True) == [LATEST]
+    want = as_rows(jobs.merge_upsert_trends(spark, landing))
+    assert as_rows(serving.current_serving(store, "vehicle_trends")) == want
+    store.write_version(spark.createDataFrame([(PREVIOUS,)], DS.UPSERTED), "audit", "streamed_upserts")
+    assert DS.upsert_completed_trends(spark, store, *outs.values(), drained=True) == [LATEST]
+    assert as_rows(serving.current_serving(store, "vehicle_trends")) == want
+
+
+def test_streamed_catalogue_with_restart_keeps_no_key(spark, landing, tmp_path):
+    sources, out, ck = {}, str(tmp_path / "out"), str(tmp_path / "ck")
+    tables = [table for table, _, _ in OBJECTS.values()]
+    log = pq.read_table(f"{landing}/landing_log.parquet")
+    for part in (0, 1):
+        for dataset, (table, _, _) in OBJECTS.items():
+            src = tmp_path / table
+            src.mkdir(exist_ok=True)
+            sources[table] = f"{src}/*.parquet"
+            feed(landing, dataset, src, *((0, 1) if part == 0 else (1, 10_000)))
+        src = tmp_path / "landing_log"
+        src.mkdir(exist_ok=True)
+        sources["landing_log"] = f"{src}/*.parquet"
+        half = log.num_rows // 2
+        pq.write_table(log.slice(0, half) if part == 0 else log.slice(half), f"{src}/part_{part}.parquet")
+        for q in DS.start_catalog_streams(spark, sources, out, ck):
+            q.awaitTermination()
+    want = catalog_landings(spark, landing)
+    assert as_rows(DS.read_streamed_catalog(spark, out, tables), want.columns) == as_rows(want)
+    stored = [p for folder in (out, ck) for p in pathlib.Path(folder).rglob("*") if p.is_file()]
+    texts = [str(pq.ParquetFile(p).read().to_pylist()) if p.suffix == ".parquet" else p.read_bytes().decode("latin-1") for p in stored]
+    assert texts and not any("api_key" in t for t in texts)

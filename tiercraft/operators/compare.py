@@ -9,10 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def same_value(a: Column, b: Column, measure: bool = False) -> Column:
+    """Whether two values are equal, null being equal to null.
+
+    Measures may differ by a billionth: averages do when their rows are summed in
+    another order.
+    """
+    same = a.eqNullSafe(b)
+    if measure:
+        close = F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b))
+        same = same | F.coalesce(close, F.lit(False))
+    return same
+
+
 def paired(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key, the old and the new row as structs (``old``, ``new``); null if absent."""
     others = [c for c in old.columns if c not in key]
@@ -51,8 +64,8 @@ def trend_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     differs = (
         o.isNull() | n.isNull()
         | ~o["complaint_count"].eqNullSafe(n["complaint_count"])
-        | ~o["avg_comb_mpg"].eqNullSafe(n["avg_comb_mpg"])
-        | ~o["avg_co2_gpm"].eqNullSafe(n["avg_co2_gpm"])
+        | ~same_value(o["avg_comb_mpg"], n["avg_comb_mpg"], measure=True)
+        | ~same_value(o["avg_co2_gpm"], n["avg_co2_gpm"], measure=True)
     )
     return p.where(differs).select(
         *key,

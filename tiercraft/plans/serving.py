@@ -13,12 +13,13 @@ import datetime as dt
 import uuid
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiercraft.contracts import GOLD, gold_contract
 from tiercraft.operators import upsert
+from tiercraft.operators.compare import same_value
 from tiercraft.plans.concurrent import run_all
 from tiercraft.plans.gold import read_gold
 from tiercraft.sources.snapshots import SnapshotStore
@@ -110,15 +111,6 @@ def read_loads(store: SnapshotStore, run_date: dt.date) -> DataFrame:
     return store.read("audit", "serving_loads", run_date, LOAD_AUDIT_SCHEMA)
 
 
-def _same_value(a: Column, b: Column, kind: T.DataType) -> Column:
-    """Equal, nulls included; doubles may differ by rounding, as sums in another order do."""
-    same = a.eqNullSafe(b)
-    if isinstance(kind, T.DoubleType):
-        close = F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b))
-        same = same | F.coalesce(close, F.lit(False))
-    return same
-
-
 def table_history(spark: SparkSession, store: SnapshotStore, table: str) -> DataFrame:
     """Every stored version of a serving table, the date it loaded and what that load changed.
 
@@ -143,7 +135,7 @@ def table_history(spark: SparkSession, store: SnapshotStore, table: str) -> Data
     before = F.lag(F.struct(*[f.name for f in others])).over(Window.partitionBy(*contract.key).orderBy("version"))
     same = F.lit(True)
     for f in others:
-        same = same & _same_value(F.col(f.name), F.col("before")[f.name], f.dataType)
+        same = same & same_value(F.col(f.name), F.col("before")[f.name], isinstance(f.dataType, T.DoubleType))
     counts = rows.withColumn("before", before).groupBy("version").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("before").isNull()).alias("inserted_rows"),
