@@ -6,12 +6,12 @@ from itertools import product
 
 _BAD = ("casino poker bets betting jackpot slots lottery gamble pills pharmacy viagra meds adult porn xxx sex escort "
         "webcam ads adserver tracker clicks popups spam replica payday loans torrent warez crack").split()
-_LURES = "cheap free win online best x track farm bonus hot".split()
+_LURES = "cheap free online best live top bonus hot vip deals".split()
 _GOOD = ("news times journal university college school library museum science research health garden travel recipes "
          "cooking music film history weather sports city council forum docs wiki books art photo family community "
          "church hospital law energy water transport rail insurance software code data project team club house street "
-         "green river mountain theatre nature letters teacher other there thing nation region").split()
-_COMPANIONS = "the daily world local open north our tion post centre".split()
+         "green river mountain theatre nature").split()
+_COMPANIONS = "the daily world local open north my city post centre".split()
 _PREFIXES = ("", "www.", "m.", "blog.")
 _ENDINGS = ("com", "org", "net")
 _PATHS = ("/", "/en/1204", "/de/77.html", "/fr/3051/", "/es/846", "/about")
