@@ -184,6 +184,28 @@ def test_trees_learn_and_treat_single_labels():
     assert quality_classifier.fit_trees(x[:0], y[:0]).score(x[:1])[0] == pytest.approx(0.5)
 
 
+def test_quality_is_learned_from_labels(spark, tmp_path):
+    """Made-up documents: good prose, prose full of symbols, and a length without any label."""
+    rows = [(i, prose(ENGLISH, i), 1) for i in range(1200)]
+    rows += [(i, prose([*ENGLISH, *"### $$$ <<>> &&".split() * 3], i), 0) for i in range(1200, 1500)]
+    rows += [(1500, " ".join(["#%d" % i for i in range(20)]), None), (1501, None, 1), (1502, "", 0), (1503, " ", None)]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "doc_id long, text string, quality int").drop("quality").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, q) for i, _, q in rows], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+
+    scores = {r.doc_id: r for r in quality_classifier.score_quality(spark, folder).collect()}
+    assert len(scores) == len(rows) and all(0 <= r.score <= 1 for r in scores.values())
+    assert all(r.held_out == (zlib.crc32(str(i).encode()) % 5 == 0) for i, r in scores.items())
+    unseen = [(r.predicted, q) for i, _, q in rows[:1500] if (r := scores[i]).held_out]
+    assert len(unseen) > 200 and sum(p == q for p, q in unseen) > 0.98 * len(unseen)
+
+    verdicts = {r.doc_id: r for r in quality_rules.judge_documents(spark, folder).collect()}
+    assert sum(not verdicts[i].kept for i in range(1200)) <= 12
+    assert sum(verdicts[i].kept for i in range(1200, 1500)) <= 3
+    assert verdicts[1500].kept  # no label proves a cutoff for texts this short
+    assert all(verdicts[i].base_failed and not verdicts[i].kept for i in (1501, 1502, 1503))
+
+
 def test_language_of_texts_and_spans(spark, docs, texts):
     model = language_id.train(docs.where("length(text) < 5000"))  # the long text mixes both languages
     got = {r.doc_id: r for r in language_id.with_language(docs, model, ["doc_id"]).collect()}
@@ -244,6 +266,10 @@ def test_main_text():
     <div class="comments"><p>I disagree with all of this and say so at length.</p></div><footer>Legal</footer></body></html>"""
     assert html_extraction.main_text(page) == (
         "Title & more First paragraph of the text, long enough. Second one, which is longer still than the first.")
+    split = """<body><div><a href=a>Home</a></div><div><div><h1>Bridge closed</h1></div><div><p>The council met on Tuesday to
+    discuss it.</p><p>Work should begin in June, officials said.</p></div></div><h1><a href=/>Site</a></h1></body>"""
+    assert html_extraction.main_text(split) == (
+        "Bridge closed The council met on Tuesday to discuss it. Work should begin in June, officials said.")
     assert [html_extraction.main_text(h) for h in ("", "<p>", "only text", "</div><b>x")] == ["", "", "only text", "x"]
 
 

@@ -3,7 +3,8 @@
 Every element's density is its characters for each tag, lowered by the share
 that stands in links.  The element whose children's densities have the largest
 sum holds the article.  The lowest density on the way from there up to the body
-is the threshold that further parts of the article must reach.
+is the threshold that further parts of the article must reach.  The page's main
+heading belongs to the article wherever it stands, unless it is a link.
 """
 
 from __future__ import annotations
@@ -132,7 +133,8 @@ def main_text(html: str) -> str:
             chosen[i] = inside or i == article
         else:
             # Outside the best element, only text as dense as the way to it counts.
-            chosen[i] = inside or i == best or (sums[i] == 0 and i > 0 and density[i] >= threshold > 0)
+            chosen[i] = (inside or i == best or (sums[i] == 0 and i > 0 and density[i] >= threshold > 0)
+                         or (tags[i] == "h1" and not linked[i]))
     kept = (text for node, text in tree.texts if chosen[node] and not tree.dropped[node])
     return " ".join("".join(kept).split())
 
