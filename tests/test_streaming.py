@@ -37,7 +37,8 @@ def feed(landing, dataset, folder, start, stop):
 
 
 @pytest.mark.parametrize("dataset", ["complaints", "stations", "vehicles"])
-def test_stream_with_restart_equals_batch(spark, landing, dataset, tmp_path):
+def test_stream_with_restart_equals_batch(spark, landing, dataset, tmp_path, monkeypatch):
+    monkeypatch.setattr(SS, "GATHER_AFTER", 1)
     src, out, ck = tmp_path / "src", str(tmp_path / "out"), str(tmp_path / "ck")
     src.mkdir()
     n = feed(landing, dataset, src, 0, 1)
@@ -50,6 +51,26 @@ def test_stream_with_restart_equals_batch(spark, landing, dataset, tmp_path):
     assert as_rows(got, cols) == as_rows(want, cols)
 
 
+def test_keys_of_earlier_batches_are_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SS, "GATHER_AFTER", 2)
+    contract, output = silver_contract("complaints"), SS.BatchOutput(spark, str(tmp_path))
+    key = contract.key[0]
+
+    def keys(batch):
+        found = output.keys_before(LATEST, contract, batch)
+        return found and sorted(int(r[0]) for r in found.collect())
+
+    assert keys(0) is None
+    for batch in range(8):
+        row = {c: None for c in contract.columns} | {key: str(batch)}
+        output.write(spark.createDataFrame([tuple(row.values())], contract.schema), LATEST, batch)
+        assert keys(batch + 1) == list(range(batch + 1))
+    gathered = sorted(p.name for p in tmp_path.glob("run_date=*/keys/*"))
+    assert gathered == ["before=000000000003", "before=000000000006"]
+    assert keys(4) == [0, 1, 2, 3]  # a batch that runs again after a restart
+    assert output.read(LATEST, contract.schema).count() == 8
+
+
 def test_streamed_counts_equal_gold(spark, landing, tmp_path):
     src, out, ck, counts = tmp_path / "src", str(tmp_path / "out"), str(tmp_path / "ck"), str(tmp_path / "c")
     src.mkdir()

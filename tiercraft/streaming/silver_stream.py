@@ -14,7 +14,9 @@ first row of each key per run date across the whole stream:
 The state is the output itself.  Readers take one committed version per
 batch, so a batch replayed after a restart adds a version of identical
 content instead of rows, and reads only earlier batches as its state: a
-restart from the checkpoint neither loses nor repeats rows.
+restart from the checkpoint neither loses nor repeats rows.  Every
+``GATHER_AFTER`` batches the keys kept so far are gathered in one table, so a
+batch opens few folders however many came before it.
 """
 
 from __future__ import annotations
@@ -25,13 +27,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tiercraft.contracts import silver_contract
+from tiercraft.contracts import TableContract, silver_contract
 from tiercraft.operators.joins import null_safe_join
 from tiercraft.plans import silver
 from tiercraft.sources.landings import LANDING_SCHEMAS, LANDING_TABLES
 from tiercraft.sources.snapshots import SnapshotStore, version_name
 
+#: Batches whose keys are read from their own output before they are gathered.
+GATHER_AFTER = 32
+
 BatchHook = Callable[[SparkSession, str, dt.date, DataFrame, int], None]
 
 
@@ -70,29 +76,44 @@ class BatchOutput:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def paths(self, run_date: dt.date, before_batch: int | None = None) -> list[str]:
+    def paths(self, run_date: dt.date, from_batch: int = 0, before_batch: int | None = None) -> list[str]:
         base = self.folder(run_date)
         out = []
         for b in self.store.subdirs(base):
             if not b.startswith("batch="):
                 continue
-            if before_batch is not None and int(b.split("=", 1)[1]) >= before_batch:
+            number = int(b.split("=", 1)[1])
+            if number < from_batch or (before_batch is not None and number >= before_batch):
                 continue
             committed = self.store.committed_versions(f"{base}/{b}")
             if committed:
                 out.append(f"{base}/{b}/{committed[-1]}")
         return out
 
-    def read(self, run_date: dt.date, schema, before_batch: int | None = None) -> DataFrame | None:
-        paths = self.paths(run_date, before_batch)
+    def read(self, run_date: dt.date, schema) -> DataFrame | None:
+        paths = self.paths(run_date)
         if not paths:
             return None
         return self.spark.read.schema(schema).parquet(*paths)
 
-
-def kept_so_far(spark: SparkSession, out_dir: str, dataset: str, run_date: dt.date, before_batch: int) -> DataFrame | None:
-    """Rows kept by batches before ``before_batch`` for one run date."""
-    return BatchOutput(spark, out_dir).read(run_date, silver_contract(dataset).schema, before_batch)
+    def keys_before(self, run_date: dt.date, contract: TableContract, batch_id: int) -> DataFrame | None:
+        """Keys kept by the batches before ``batch_id``, all of which are complete."""
+        base, start, gathered = f"{self.folder(run_date)}/keys", 0, []
+        for name in reversed(self.store.subdirs(base)):
+            number, committed = int(name.split("=", 1)[1]), self.store.committed_versions(f"{base}/{name}")
+            if number <= batch_id and committed:
+                start, gathered = number, [f"{base}/{name}/{committed[-1]}"]
+                break
+        later = self.paths(run_date, start, batch_id)
+        if not gathered and not later:
+            return None
+        reader = self.spark.read.schema(StructType([contract.schema[c] for c in contract.key]))
+        keys = reader.parquet(*gathered, *later)
+        if len(later) <= GATHER_AFTER:
+            return keys
+        path = f"{base}/before={batch_id:012d}/{version_name()}"
+        keys.write.parquet(path)
+        return reader.parquet(path)
 
 
 def new_first_rows(
@@ -102,10 +123,10 @@ def new_first_rows(
     contract = silver_contract(dataset)
     typed = typed_batch(batch.where(F.col("run_date") == F.lit(run_date)), dataset)
     first = silver.deduplicate(typed, dataset).select(*contract.columns)
-    seen = kept_so_far(spark, out_dir, dataset, run_date, batch_id)
+    seen = BatchOutput(spark, out_dir).keys_before(run_date, contract, batch_id)
     if seen is None:
         return first
-    return null_safe_join(first, seen.select(*contract.key), contract.key, "left_anti")
+    return null_safe_join(first, seen, contract.key, "left_anti")
 
 
 def keep_first_sink(
