@@ -273,6 +273,18 @@ def test_main_text():
     assert [html_extraction.main_text(h) for h in ("", "<p>", "only text", "</div><b>x")] == ["", "", "only text", "x"]
 
 
+def test_main_text_within_marked_wrappers():
+    text = "The council met on Tuesday to discuss the bridge. Work should begin in June, officials said."
+    menu, body = "<nav><ul><li><a href=/a>Menu</a></ul></nav>", f"<div><p>{text}</p></div>"
+    comments = "<div class=comments><p>I disagree.</p></div>"
+    for page in (f"<div class='site has-sidebar'>{menu}<article>{body}</article>{comments}</div>",
+                 f"<form action=/page>{menu}{body}{comments}</form>",
+                 f"<main><div class='content has-sidebar'>{body}{comments}</div></main>",
+                 f"{menu}<div class=text-widget>{body}</div>",
+                 f"<article><p>{text}</p></article><footer>{'All rights are reserved by the owner. ' * 9}</footer>"):
+        assert html_extraction.main_text(f"<body>{page}</body>") == text, page
+
+
 def test_pipeline_keeps_columns_of_any_name(spark, docs, tmp_path):
     folder = str(tmp_path)
     clash = docs.selectExpr("*", "1 AS score", "'x' AS bits", "2 AS n_words", "3 AS kept_0", "4 AS `a.b`")

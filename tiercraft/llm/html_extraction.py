@@ -25,9 +25,10 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
               "time tt u var wbr".split())
 #: Elements that never hold article text.
-_DROPPED = set("aside button dialog footer form head iframe nav noscript object script select style svg template "
-               "textarea title".split())
-#: Words in class, id or role that mark menus, adverts, notices, comments and the like.
+_DROPPED = set("button head iframe noscript object script select style svg template textarea title".split())
+#: Elements that hold none unless they are wrapped around the article.
+_ASIDE = set("aside dialog footer form nav".split())
+#: Words in class, id or role that mark menus, adverts, notices, comments and the like, or what is wrapped around them.
 _MARKS = set("ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
              "contentinfo cookie cookies dialog disqus footer menu modal nav navbar navigation newsletter notice "
              "notification pagination popup promo related search share sharing sidebar social sponsor sponsored "
@@ -44,7 +45,7 @@ class _Tree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tag, self.parent, self.dropped = ["html"], [-1], [False]
+        self.tag, self.parent, self.dropped, self.marked = ["html"], [-1], [False], [False]
         self.open, self.texts = [0], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -57,7 +58,10 @@ class _Tree(HTMLParser):
             return
         self.tag.append(tag)
         self.parent.append(self.open[-1])
-        self.dropped.append(self.dropped[self.open[-1]] or self._is_dropped(tag, dict(attrs)))
+        named = dict(attrs)
+        self.dropped.append(self.dropped[self.open[-1]] or tag in _DROPPED
+                            or ("hidden" in named and tag not in ("body", *_ARTICLE)))
+        self.marked.append(self._is_marked(tag, named))
         if tag not in _VOID:
             self.open.append(len(self.tag) - 1)
 
@@ -79,17 +83,49 @@ class _Tree(HTMLParser):
             if tag in scope:
                 return
 
-    def _is_dropped(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in ("html", "body", *_ARTICLE):
+    def _is_marked(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        if tag in ("html", "body"):
             return False
-        if tag in _DROPPED or "hidden" in attrs:
-            return True
         named = " ".join(attrs.get(a) or "" for a in ("class", "id", "role")).lower()
         words = set(_WORD.findall(named))
         # A header within the article holds its title; elsewhere it is the site's.
-        if tag == "header" or "header" in words:
+        if tag not in _ARTICLE and (tag == "header" or "header" in words):
             return not any(self.tag[i] in _ARTICLE for i in self.open)
-        return bool(words & _MARKS)
+        return tag in _ASIDE or bool(words & _MARKS)
+
+    def drop_marked(self) -> None:
+        """Drops marked elements, but none that is wrapped around the article.
+
+        Such a wrapper holds an article about as long as the page's longest.  Where
+        no article stands outside it, it may instead hold most of the page's unlinked
+        text, and not only in marked elements.  If hardly any text would be left,
+        and none in an article, the marks say nothing and all stay.
+        """
+        n, linked = len(self.tag), [tag == "a" for tag in self.tag]
+        within = [tag in _ARTICLE for tag in self.tag]
+        for i in range(1, n):
+            linked[i] |= linked[self.parent[i]]
+            within[i] |= within[self.parent[i]]
+        free = [0] * n
+        for node, text in self.texts:
+            if not self.dropped[node] and not linked[node]:
+                free[node] += len("".join(text.split()))
+        left, article, goes = free.copy(), [0] * n, [False] * n
+        for i in range(n - 1, 0, -1):
+            free[self.parent[i]] += free[i]
+        for i in range(n - 1, -1, -1):
+            if self.tag[i] in _ARTICLE and not self.marked[i]:
+                article[i] = max(article[i], free[i])
+            if i:
+                article[self.parent[i]] = max(article[self.parent[i]], article[i])
+        for i in range(n - 1, 0, -1):
+            most = 2 * free[i] > free[0] and 10 * left[i] >= free[i] and (within[i] or not article[0])
+            wraps = most or 2 * article[i] >= article[0] > 0
+            goes[i] = self.marked[i] and self.tag[i] not in _ARTICLE and not wraps
+            left[self.parent[i]] += 0 if goes[i] else left[i]
+        if 10 * left[0] >= free[0] or any(left[i] and article[i] and self.tag[i] in _ARTICLE for i in range(n)):
+            for i in range(1, n):
+                self.dropped[i] |= goes[i] or self.dropped[self.parent[i]]
 
 
 def main_text(html: str) -> str:
@@ -97,6 +133,7 @@ def main_text(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    tree.drop_marked()
     tags, parent, n = tree.tag, tree.parent, len(tree.tag)
     chars, links = [0] * n, [tag == "a" for tag in tags]
     for i in range(1, n):
