@@ -285,6 +285,17 @@ def test_main_text_within_marked_wrappers():
         assert html_extraction.main_text(f"<body>{page}</body>") == text, page
 
 
+def test_main_text_of_several_sections():
+    first = "<p>The council met on Tuesday to discuss the bridge, closed since May.</p>" * 3
+    second = ("<p>The <a href=/c>council</a> will meet again in <em>June</em>, officials said to reporters.</p>"
+              "<p>Until then the <b>northern</b> road stays open to all but the heaviest lorries.</p>")
+    menu = "<ul><li><a href=/a>Menu</a><li><a href=/b>More <b>news</b></a></ul>"
+    assert html_extraction.main_text(f"<body>{menu}<div>{first}</div><div>{second}</div>{menu}</body>") == " ".join(
+        ["The council met on Tuesday to discuss the bridge, closed since May."] * 3 + [
+            "The council will meet again in June, officials said to reporters.",
+            "Until then the northern road stays open to all but the heaviest lorries."])
+
+
 def test_pipeline_keeps_columns_of_any_name(spark, docs, tmp_path):
     folder = str(tmp_path)
     clash = docs.selectExpr("*", "1 AS score", "'x' AS bits", "2 AS n_words", "3 AS kept_0", "4 AS `a.b`")

@@ -142,6 +142,14 @@ def main_text(html: str) -> str:
         if not tree.dropped[node]:
             chars[node] += len("".join(text.split()))
     linked = [c if link else 0 for c, link in zip(chars, links)]
+    # A block's own text stands in it and in its inline elements, not in blocks within it.
+    # Of these elements only links lower its density: emphasis is no sign of a menu.
+    block, own, own_linked, own_links = list(range(n)), [0] * n, [0] * n, [0] * n
+    for i in range(n):
+        block[i] = block[parent[i]] if i > 0 and tags[i] in _INLINE else i
+        own[block[i]] += chars[i]
+        own_linked[block[i]] += linked[i]
+        own_links[block[i]] += tags[i] == "a" and not tree.dropped[i]
     below, linked_below = [0] * n, [0] * n
     for i in range(n - 1, 0, -1):  # children stand behind their parents
         up = parent[i]
@@ -169,10 +177,11 @@ def main_text(html: str) -> str:
         if article is not None:
             chosen[i] = inside or i == article
         else:
-            # Outside the best element, only text as dense as the way to it counts.
-            chosen[i] = (inside or i == best or (sums[i] == 0 and i > 0 and density[i] >= threshold > 0)
-                         or (tags[i] == "h1" and not linked[i]))
-    kept = (text for node, text in tree.texts if chosen[node] and not tree.dropped[node])
+            chosen[i] = inside or i == best or (tags[i] == "h1" and not linked[i])
+    # Outside the best element, only blocks as dense as the way to it count.
+    own_density = [_density(*x, share) for x in zip(own, own_links, own_linked, own_links)]
+    dense = [article is None and x >= threshold > 0 for x in own_density]
+    kept = (text for node, text in tree.texts if (chosen[node] or dense[block[node]]) and not tree.dropped[node])
     return " ".join("".join(kept).split())
 
 
