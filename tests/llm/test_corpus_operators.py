@@ -296,6 +296,14 @@ def test_main_text_of_several_sections():
             "Until then the northern road stays open to all but the heaviest lorries."])
 
 
+def test_main_text_of_sibling_articles():
+    text = "The council met on Tuesday to discuss the bridge, closed since May."
+    again = "Until then the <b>northern</b> road stays open to all but the heaviest lorries."
+    menu = "<ul><li><a href=/a>Menu</a><li><a href=/b>More <b>news</b></a></ul>"
+    page = f"<body>{menu}<article><p>{text}</p><p>{text}</p></article><article><p>{again}</p></article>{menu}</body>"
+    assert html_extraction.main_text(page) == f"{text} {text} {again.replace('<b>', '').replace('</b>', '')}"
+
+
 def test_pipeline_keeps_columns_of_any_name(spark, docs, tmp_path):
     folder = str(tmp_path)
     clash = docs.selectExpr("*", "1 AS score", "'x' AS bits", "2 AS n_words", "3 AS kept_0", "4 AS `a.b`")

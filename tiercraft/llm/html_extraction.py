@@ -171,16 +171,14 @@ def main_text(html: str) -> str:
         threshold = min(threshold, density[node])
         article = node if tags[node] in _ARTICLE and article is None else article
         node = parent[node]
+    # Further articles and blocks count if they are as dense as the way to the best element.
     chosen = [False] * n
     for i in range(n):
-        inside = i > 0 and chosen[parent[i]]
-        if article is not None:
-            chosen[i] = inside or i == article
-        else:
-            chosen[i] = inside or i == best or (tags[i] == "h1" and not linked[i])
-    # Outside the best element, only blocks as dense as the way to it count.
+        alike = tags[i] in _ARTICLE and density[i] >= threshold > 0
+        heading = tags[i] == "h1" and not linked[i] and article is None
+        chosen[i] = (i > 0 and chosen[parent[i]]) or i in (best, article) or alike or heading
     own_density = [_density(*x, share) for x in zip(own, own_links, own_linked, own_links)]
-    dense = [article is None and x >= threshold > 0 for x in own_density]
+    dense = [x >= threshold > 0 for x in own_density]
     kept = (text for node, text in tree.texts if (chosen[node] or dense[block[node]]) and not tree.dropped[node])
     return " ".join("".join(kept).split())
 
