@@ -12,6 +12,7 @@ from tiercraft.plans import jobs, serving, silver
 from tiercraft.sources.catalog import catalog_landings
 from tiercraft.sources.snapshots import SnapshotStore
 from tiercraft.streaming import derived_streams as DS
+from tiercraft.streaming import jobs as streams
 from tiercraft.streaming import silver_stream as SS
 from tiercraft.operators import aggregates as A
 
@@ -42,9 +43,9 @@ def test_stream_with_restart_equals_batch(spark, landing, dataset, tmp_path, mon
     src, out, ck = tmp_path / "src", str(tmp_path / "out"), str(tmp_path / "ck")
     src.mkdir()
     n = feed(landing, dataset, src, 0, 1)
-    SS.start_silver_stream(spark, f"{src}/*.parquet", dataset, out, ck).awaitTermination()
+    SS.start_silver_stream(spark, f"{src}/*.parquet", dataset, out, ck, max_files_per_trigger=1).awaitTermination()
     feed(landing, dataset, src, 1, n)
-    SS.start_silver_stream(spark, f"{src}/*.parquet", dataset, out, ck).awaitTermination()
+    SS.start_silver_stream(spark, f"{src}/*.parquet", dataset, out, ck, max_files_per_trigger=1).awaitTermination()
     cols = silver_contract(dataset).columns
     got = SS.read_stream_silver(spark, out, dataset, LATEST)
     want = silver.silver_frame(spark, landing, dataset, LATEST)
@@ -76,7 +77,7 @@ def test_streamed_counts_equal_gold(spark, landing, tmp_path):
     src.mkdir()
     feed(landing, "complaints", src, 0, 99)
     hook = DS.complaint_counts_hook(counts)
-    SS.start_silver_stream(spark, f"{src}/*.parquet", "complaints", out, ck, (hook,)).awaitTermination()
+    SS.start_silver_stream(spark, f"{src}/*.parquet", "complaints", out, ck, (hook,), max_files_per_trigger=1).awaitTermination()
     got = DS.read_complaint_counts(spark, counts, LATEST)
     want = A.complaints_by_make_model_year(silver.silver_frame(spark, landing, "complaints", LATEST))
     assert as_rows(got, want.columns) == as_rows(want, want.columns)
@@ -89,9 +90,9 @@ def test_streamed_serving_table_survives_a_restart(spark, landing, tmp_path):
         src, outs[dataset] = tmp_path / dataset, str(tmp_path / f"out-{dataset}")
         src.mkdir()
         n = feed(landing, dataset, src, 0, 1)
-        SS.start_silver_stream(spark, f"{src}/*.parquet", dataset, outs[dataset], f"{src}-ck").awaitTermination()
+        SS.start_silver_stream(spark, f"{src}/*.parquet", dataset, outs[dataset], f"{src}-ck", max_files_per_trigger=1).awaitTermination()
         feed(landing, dataset, src, 1, n)
-        SS.start_silver_stream(spark, f"{src}/*.parquet", dataset, outs[dataset], f"{src}-ck").awaitTermination()
+        SS.start_silver_stream(spark, f"{src}/*.parquet", dataset, outs[dataset], f"{src}-ck", max_files_per_trigger=1).awaitTermination()
     store = SnapshotStore(spark, str(tmp_path / "warehouse"))
     assert DS.upsert_completed_trends(spark, store, *outs.values(), drained=False) == [PREVIOUS]
     assert DS.upsert_completed_trends(spark, store, *outs.values(), drained=True) == [LATEST]
@@ -117,10 +118,33 @@ def test_streamed_catalogue_with_restart_keeps_no_key(spark, landing, tmp_path):
         sources["landing_log"] = f"{src}/*.parquet"
         half = log.num_rows // 2
         pq.write_table(log.slice(0, half) if part == 0 else log.slice(half), f"{src}/part_{part}.parquet")
-        for q in DS.start_catalog_streams(spark, sources, out, ck):
+        for q in DS.start_catalog_streams(spark, sources, out, ck, max_files_per_trigger=1):
             q.awaitTermination()
     want = catalog_landings(spark, landing)
     assert as_rows(DS.read_streamed_catalog(spark, out, tables), want.columns) == as_rows(want)
     stored = [p for folder in (out, ck) for p in pathlib.Path(folder).rglob("*") if p.is_file()]
     texts = [str(pq.ParquetFile(p).read().to_pylist()) if p.suffix == ".parquet" else p.read_bytes().decode("latin-1") for p in stored]
     assert texts and not any("api_key" in t for t in texts)
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_streams_do_not_depend_on_the_files_of_a_landing(spark, data_root, tmp_path, by_date):
+    """A source file split over several Parquet files, its end the oldest of them and starting with a short record."""
+    for table in ("station_pages", "vehicle_files", "landing_log"):
+        os.symlink(f"{data_root}/sf0.001/{table}.parquet", tmp_path / f"{table}.parquet")
+    lines = pq.read_table(f"{data_root}/sf0.001/complaint_lines.parquet").sort_by([("src_file", "ascending"), ("line_no", "ascending")])
+    short = next(i for i, x in enumerate(lines["line"].to_pylist()) if i > 9 and 5 < x.count("\t") < 20 and '"' not in x)
+    for i, part in enumerate((lines.slice(short), lines.slice(0, short))):
+        for day in (PREVIOUS, LATEST):
+            folder = tmp_path / "complaint_lines.parquet" / (f"run_date={day}" if by_date else "")
+            folder.mkdir(parents=True, exist_ok=True)
+            rows = part.filter([d == day for d in part["run_date"].to_pylist()])
+            path = folder / f"part-{i}-{day}.parquet"
+            pq.write_table(rows.drop_columns("run_date") if by_date else rows, path)
+            os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
+    for stream, batch in ((streams.stream_complaint_landings, jobs.ingest_complaints_silver),
+                          (streams.stream_complaint_counts, jobs.complaints_by_make_model_year),
+                          (streams.stream_serving_upsert, jobs.merge_upsert_trends),
+                          (streams.stream_landing_catalog, catalog_landings)):
+        want = batch(spark, str(tmp_path))
+        assert as_rows(stream(spark, str(tmp_path)), want.columns) == as_rows(want), stream.__name__

@@ -122,11 +122,17 @@ def objects_sink(table: str, out_dir: str):
 OBJECT_SCHEMA = "object_path string, dataset string, run_date date, actual_bytes bigint"
 
 
-def start_catalog_streams(spark: SparkSession, source_dirs: dict[str, str], out_dir: str, checkpoint_dir: str):
+def start_catalog_streams(
+    spark: SparkSession,
+    source_dirs: dict[str, str],
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+):
     """Start one stream per landing table and one for the landing log."""
     queries = []
     for table, src in source_dirs.items():
-        stream = read_landing_stream(spark, src, table)
+        stream = read_landing_stream(spark, src, table, max_files_per_trigger)
         sink = log_sink(f"{out_dir}/landing_log") if table == "landing_log" else objects_sink(table, f"{out_dir}/objects")
         q = (
             stream.writeStream.foreachBatch(sink)

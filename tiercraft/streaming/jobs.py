@@ -10,20 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiercraft.plans import serving
 from tiercraft.session import new_workspace
-from tiercraft.sources.landings import LANDING_TABLES, latest_run_date
+from tiercraft.sources.landings import LANDING_TABLES, landing_path, latest_run_date
 from tiercraft.sources.snapshots import SnapshotStore
 from tiercraft.streaming import derived_streams as derived
 from tiercraft.streaming import silver_stream
 
 
-def _source(landing_dir: str, table: str) -> str:
-    """Where a landing table's files arrive: a pattern, so that it may be one file or a folder."""
-    return f"{landing_dir}/{table}.parquet*"
+def _source(spark: SparkSession, landing_dir: str, table: str) -> str:
+    """Where a landing table's files arrive.
+
+    A table in folders by date is read from its top, which gives the dates.
+    Any other is a pattern, so that it may be one file or a folder.
+    """
+    path = landing_path(landing_dir, table)
+    return path if SnapshotStore(spark, landing_dir).subdirs(path) else f"{path}*"
 
 
 def _run_silver(spark: SparkSession, landing_dir: str, dataset: str, work: str, hooks=()) -> str:
     """Streams one dataset's landing table into silver; returns the output folder."""
-    source, out = _source(landing_dir, LANDING_TABLES[dataset]), f"{work}/{dataset}"
+    source, out = _source(spark, landing_dir, LANDING_TABLES[dataset]), f"{work}/{dataset}"
     silver_stream.start_silver_stream(
         spark, source, dataset, out, f"{work}/checkpoints/{dataset}", hooks
     ).awaitTermination()
@@ -70,7 +75,7 @@ def stream_serving_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
 def stream_landing_catalog(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landing catalogue maintained from the log and object streams."""
     work, objects = new_workspace(spark, "stream-catalog"), list(LANDING_TABLES.values())
-    sources = {t: _source(landing_dir, t) for t in ["landing_log", *objects]}
+    sources = {t: _source(spark, landing_dir, t) for t in ["landing_log", *objects]}
     for query in derived.start_catalog_streams(spark, sources, f"{work}/out", f"{work}/checkpoints"):
         query.awaitTermination()
     return derived.read_streamed_catalog(spark, f"{work}/out", objects)

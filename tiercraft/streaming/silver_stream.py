@@ -1,9 +1,11 @@
 """Silver tables maintained continuously as landed objects arrive.
 
 Landed objects (complaint files, station pages, vehicle files) arrive as
-Parquet files in a landing folder, each object whole and in source order.
-A file-source stream hands them to a ``foreachBatch`` sink that keeps the
-first row of each key per run date across the whole stream:
+Parquet files in a landing folder.  One object may be spread over several of
+these files, so a batch takes all that have landed since the last one: it then
+holds whole objects, in whatever files they lie.  A file-source stream hands
+them to a ``foreachBatch`` sink that keeps the first row of each key per run
+date across the whole stream:
 
 1. the batch's rows are cleaned and typed exactly as the batch ingest does;
 2. keep-first runs within the batch (a two-phase aggregate);
@@ -42,14 +44,17 @@ BatchHook = Callable[[SparkSession, str, dt.date, DataFrame, int], None]
 
 
 def read_landing_stream(
-    spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Landed objects of one landing table as a stream, oldest file first."""
-    return (
-        spark.readStream.schema(LANDING_SCHEMAS[table])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    """Landed objects of one landing table as a stream.
+
+    ``max_files_per_trigger`` splits what has landed into batches, oldest file
+    first.  It is only for landings that have each object whole in one file.
+    """
+    reader = spark.readStream.schema(LANDING_SCHEMAS[table])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def typed_batch(batch: DataFrame, dataset: str) -> DataFrame:
@@ -156,7 +161,7 @@ def start_silver_stream(
     checkpoint_dir: str,
     hooks: tuple[BatchHook, ...] = (),
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the keep-first stream of one dataset's landings."""
     stream = read_landing_stream(spark, source_dir, LANDING_TABLES[dataset], max_files_per_trigger)
