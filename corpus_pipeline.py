@@ -39,8 +39,8 @@ def keep_clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Places of the documents' tokens in training sequences."""
-    return packing.pack(docs, tokenizer_path("word_bpe_49k.json"))
+    """The documents' token ids with their places in training sequences."""
+    return packing.pack(docs, tokenizer_path("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [

@@ -319,6 +319,24 @@ def test_pipeline_keeps_columns_of_any_name(spark, docs, tmp_path):
     assert corpus_pipeline.run(spark, folder).count() >= len(ids)
 
 
+def test_pipeline_gives_whole_training_sequences(spark, docs, tmp_path):
+    folder = str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(5, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, "words not in any text at all")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    rows = corpus_pipeline.run(spark, folder).collect()
+    sequences, found = collections.defaultdict(bytes), collections.defaultdict(bytes)
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert len(sequences[r.sequence_id]) == 4 * r.offset
+        sequences[r.sequence_id] += r.ids
+    for r in sorted(rows, key=lambda r: r.piece):
+        found[r.doc_id] += sequences[r.sequence_id][4 * r.offset : 4 * (r.offset + r.length)]
+    library, texts = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")), dict(plain(docs))
+    assert len(found) > 5
+    for key, ids in found.items():
+        assert np.frombuffer(ids, "<u4").tolist() == [*library.encode(texts[key], add_special_tokens=False).ids, 0]
+
+
 def test_empty_tables(spark, docs, tmp_path):
     folder = str(tmp_path)
     for name, schema in {"documents": docs.schema, "pages": "page_id long, url string, html string",
