@@ -17,8 +17,12 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Stretches to remember beside the vocabulary before starting afresh.
-REMEMBERED = 400_000
+#: Memory for stretches beside the vocabulary, in bytes, before starting afresh.
+REMEMBERED_BYTES = 48 << 20
+#: Longer stretches rarely come again, and are not remembered.
+LONGEST_REMEMBERED = 60
+#: What a remembered stretch takes beside its bytes: objects and table entries for it and its stem.
+_ENTRY_BYTES = 400
 _AT_ONCE = 20_000
 
 
@@ -47,7 +51,10 @@ class WordTokens:
         self._fence, self._fence_text = next(iter(special.items()))
         self._letters = byte_letters()
         self._single = self._prove_single()
-        self._known = dict(self._single)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known, self._remembered = dict(self._single), 0
 
     def _whole(self, text: str) -> bytes:
         found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -89,7 +96,7 @@ class WordTokens:
         for raw in words:
             word = raw.decode()
             stem = word.rstrip(string.punctuation)
-            if not _is_plain(stem):
+            if len(raw) > LONGEST_REMEMBERED or not _is_plain(stem):
                 rest.append(raw)
                 continue
             key, marks = stem.encode(), word[len(stem) :].encode()
@@ -105,11 +112,18 @@ class WordTokens:
         """Token ids of each text."""
         # Capitals could turn into a special string if they were lowered first.
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        if len(self._known) > len(self._single) + REMEMBERED:
-            self._known = dict(self._single)
         known = self._known
-        self._learn({w for words in split for w in words if w not in known})
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        new = {w for words in split for w in words if w not in known}
+        self._learn(new)
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del known[word]
+            else:
+                self._remembered += _ENTRY_BYTES + 2 * len(word)
+        if self._remembered > REMEMBERED_BYTES:
+            self._forget()
+        return ids
 
 
 def _is_plain(word: str) -> bool:
