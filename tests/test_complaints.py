@@ -119,13 +119,18 @@ def test_width_comes_from_first_non_blank_record(spark):
 
 
 def test_blank_first_lines_add_no_jobs(spark):
-    # Made-up file that starts with 20 blank lines.
-    data = [("g", n, LATEST, "") for n in range(1, 21)] + [("g", 21, LATEST, "a\tb"), ("g", 22, LATEST, "a\tb\tc")]
-    df = spark.createDataFrame(data, "src_file string, line_no bigint, run_date date, line string")
-    spark.sparkContext.setJobGroup("widths", "building the frame runs nothing")
-    frame = complaint_file.classify_lines(df)
-    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("widths")
-    assert [r.status for r in frame.orderBy("line_no").collect()][-2:] == ["kept", "too_wide"]
+    def jobs_for(blank):
+        # Made-up file that starts with blank lines.
+        data = [("g", n, LATEST, "") for n in range(blank)] + [("g", blank, LATEST, "a\tb"), ("g", blank + 1, LATEST, "a\tb\tc")]
+        df = spark.createDataFrame(data, "src_file string, line_no bigint, run_date date, line string").repartition(2)
+        group = f"widths after {blank} blank lines"
+        spark.sparkContext.setJobGroup(group, group)
+        frame = complaint_file.classify_lines(df)
+        spark.sparkContext.setJobGroup("others", "others")
+        assert [r.status for r in frame.orderBy("line_no").collect()] == ["blank"] * blank + ["kept", "too_wide"]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(2) == jobs_for(40)
 
 
 def test_first_lines_are_fetched_with_a_pushed_filter(spark, data_root, capsys):

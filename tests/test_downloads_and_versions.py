@@ -13,16 +13,27 @@ from tiercraft.sources.snapshots import SnapshotStore
 DAY = dt.date(2026, 4, 3)
 
 
-def archive(*members):
+def archive(*members, method=zipfile.ZIP_DEFLATED):
     data = io.BytesIO()
-    with zipfile.ZipFile(data, "w", zipfile.ZIP_DEFLATED) as z:
+    with zipfile.ZipFile(data, "w", method) as z:
         for name, content in members:
             z.writestr(name, content)
     return data.getvalue()
 
 
 LINES = archive(("notes.txt", "x"), ("CMPL_FLAT.txt", "a\tb\r\n\n é\r c \nlast\r".encode()))
+
+
+def damaged(method):
+    """An archive with wrong bytes in the middle of its data."""
+    data = bytearray(archive(("CMPL_FLAT.txt", bytes(range(256)) * 40), method=method))
+    data[70:90] = b"x" * 20
+    return bytes(data)
+
+
 FILES = [
+    ("d/bzip2.zip", "complaints", damaged(zipfile.ZIP_BZIP2)),
+    ("d/lzma.zip", "complaints", damaged(zipfile.ZIP_LZMA)),
     ("d/whole.zip", "complaints", LINES),
     ("d/cut.zip", "complaints", LINES[:-30]),
     ("d/none.zip", "complaints", archive(("other.txt", "x"))),
@@ -45,11 +56,13 @@ def test_landing_downloads_twice_adds_nothing(spark, scratch):
         got.setdefault(r.object_path, []).append((r.line_no, r.text))
     assert got == {
         "d/whole.zip": [(1, "a\tb"), (2, ""), (3, " é\r c "), (4, "last\r")],
-        "d/cut.zip": [NO_TEXT], "d/none.zip": [NO_TEXT], "d/bad.zip": [NO_TEXT],
+        "d/bzip2.zip": [NO_TEXT], "d/lzma.zip": [NO_TEXT], "d/cut.zip": [NO_TEXT], "d/none.zip": [NO_TEXT], "d/bad.zip": [NO_TEXT],
         "d/v.csv.zip": [(1, "id\r\n1\r\n")], "d/v.csv": [(1, "id\n3\n")],
         "d/page_07.json": [(1, '{"fuel_stations": []}\n')],
     }
     tables = {"complaint_lines": 4, "vehicle_files": 2, "station_pages": 1, "landing_log": len(FILES)}
+    # A landing that stopped halfway left two lines of a file.
+    downloads.land(spark, scratch, frame.limit(0), records.where("line_no <= 2 AND object_path = 'd/whole.zip'"))
     for _ in range(2):
         downloads.land(spark, scratch, frame, records)
         assert {t: read_landing(spark, scratch, t, DAY).count() for t in tables} == tables

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tests import bruteforce as B
 from tests.conftest import LATEST, PREVIOUS
+from tiercraft.contracts import STATIONS
 from tiercraft.functions import cleaning as C
 from tiercraft.plans import jobs, silver
 from tiercraft.sources import station_pages, vehicle_csv
+from tiercraft.sources.landings import LANDING_SCHEMAS
 from tiercraft.sources.snapshots import SnapshotStore
 
 
@@ -32,6 +34,26 @@ def test_flattens_more_than_a_million_keys(spark):
     assert flat.where("page_id = 7 AND name LIKE 'a%'").collect()[0][2:] == ("a.b.c", "1")
 
 
+def test_flattens_keys_that_are_objects_in_some_records_only(spark):
+    # Made-up elements.
+    rows = [(1, 0, '{"id":1,"a":{"b":1}}'), (1, 1, '{"id":2,"a":5}'), (1, 2, '{"id":3,"a":{"c":{"d":"x"},"e":[{"f":1}]}}')]
+    elements = spark.createDataFrame(rows, "page_id long, pos int, station string")
+    flat = {(r.pos, r.name): r.value for r in station_pages.flatten_elements(spark, elements).collect()}
+    assert flat == {(0, "id"): "1", (0, "a.b"): "1", (1, "id"): "2", (1, "a"): "5",
+                    (2, "id"): "3", (2, "a.c.d"): '"x"', (2, "a.e"): '[{"f":1}]'}
+
+
+def test_pages_without_a_contract_column_store_no_stations(spark, tmp_path):
+    # Made-up page whose stations lack a zip.
+    keys = [c for c in STATIONS.columns if c != "zip"]
+    body = '{"fuel_stations": [{' + ", ".join(f'"{k}": 1' for k in keys) + "}]}"
+    spark.createDataFrame([(1, LATEST, None, body)], LANDING_SCHEMAS["station_pages"]).write.parquet(f"{tmp_path}/station_pages.parquet")
+    store = SnapshotStore(spark, f"{tmp_path}/store")
+    with pytest.raises(ValueError, match=r"silver_stations: missing required columns: \['zip'\]"):
+        silver.ingest(spark, store, str(tmp_path), "stations", LATEST)
+    assert store.subdirs(store.root) == []
+
+
 def test_cut_short_page_stops_the_job(spark):
     # Made-up page whose end is missing.
     df = spark.createDataFrame([(1, LATEST, '{"fuel_stations": [{"id": 1}, {"id"')], "page_id long, run_date date, body string")

@@ -21,11 +21,8 @@ def test_silver_plan(spark, data_root, capsys, dataset):
     assert not any(node in text for node in PYTHON_NODES)
     assert "Window" not in text
     assert "PushedFilters: [IsNotNull(run_date), EqualTo(run_date,2026-03-03)]" in text
-    # keep-first: a partial aggregate before the only exchange of the rows.
-    # The others carry file names and widths.
-    by_file = text.count("hashpartitioning(src_file")
-    assert text.count("hashpartitioning(") - by_file == 1
-    assert by_file == (2 if dataset == "complaints" else 0)
+    # keep-first: a partial aggregate before the only exchange.
+    assert text.count("hashpartitioning(") == 1
     assert "partial_min_by" in text
 
 

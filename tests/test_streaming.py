@@ -33,7 +33,9 @@ def feed(landing, dataset, folder, start, stop):
         part = t.filter([r[key] == k[-1] for r in rows])
         path = f"{folder}/obj_{i:05d}.parquet"
         pq.write_table(part, path)
-        os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
+        # The first file, read before the restart, is a month newer than those that follow.
+        seconds = 1_700_000_000 + (10 * i or 30 * 86_400)
+        os.utime(path, (seconds, seconds))
     return len(keys)
 
 

@@ -31,6 +31,7 @@ from tiercraft.contracts import (
 from tiercraft.functions import cleaning as C
 from tiercraft.functions.naming import alias_name, snake_name
 from tiercraft.operators.dedup import ROWS, VALID_ROWS, first_per_key
+from tiercraft.session import store_table
 from tiercraft.sources import complaint_file, station_pages, vehicle_csv
 from tiercraft.sources.landings import read_dataset_landing
 from tiercraft.sources.snapshots import SnapshotStore
@@ -79,11 +80,11 @@ def type_complaints(tokens: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ stations
 def station_texts(elements: DataFrame) -> DataFrame:
     """Contract columns of each station element, as text (``None`` if absent)."""
-    fields = station_pages.element_fields(elements)
-    return fields.select(
-        "page_id", "pos",
-        *[F.col("fields").getItem(c).alias(c) for c in STATIONS.columns],
-    )
+    return _named_texts(station_pages.element_fields(elements))
+
+
+def _named_texts(fields: DataFrame) -> DataFrame:
+    return fields.select("page_id", "pos", *[F.col("fields").getItem(c).alias(c) for c in STATIONS.columns])
 
 
 def type_stations(texts: DataFrame) -> DataFrame:
@@ -109,6 +110,21 @@ def station_rows(pages: DataFrame) -> DataFrame:
     return type_stations(station_texts(station_pages.scan_elements(pages)))
 
 
+def checked_station_rows(pages: DataFrame) -> DataFrame:
+    """:func:`station_rows`, stored; raises if no station has some contract column.
+
+    The same pass over the JSON finds the columns and the rows.
+    """
+    fields = station_pages.element_fields(station_pages.scan_elements(pages))
+    found = Observation(f"station_columns_{uuid.uuid4().hex}")
+    present = [F.coalesce(F.max(F.map_contains_key("fields", c)), F.lit(False)).alias(c) for c in STATIONS.columns]
+    rows = store_table(type_stations(_named_texts(fields.observe(found, *present))), "station-rows")
+    missing = [c for c in STATIONS.columns if not found.get[c]]
+    if missing:
+        raise schema_error("silver_stations", missing)
+    return rows
+
+
 # ------------------------------------------------------------------ vehicles
 def vehicle_texts(files: DataFrame) -> DataFrame:
     """Contract columns of each vehicle record as raw text, null tokens applied.
@@ -295,10 +311,12 @@ def ingest(
 ) -> SilverAudit:
     """Build and store the silver snapshot of one landing, with its audit."""
     contract = silver_contract(dataset)
-    require_columns(spark, landing_dir, dataset, run_date)
-    deduped = deduplicate(
-        typed_rows(spark, landing_dir, dataset, run_date), dataset, drop_invalid_keys=False
-    )
+    if dataset == "stations":
+        typed = checked_station_rows(read_dataset_landing(spark, landing_dir, dataset, run_date))
+    else:
+        require_columns(spark, landing_dir, dataset, run_date)
+        typed = typed_rows(spark, landing_dir, dataset, run_date)
+    deduped = deduplicate(typed, dataset, drop_invalid_keys=False)
     kept = F.col(VALID_ROWS) > 0
     # A unique name: ingests of other dates may run at the same time.
     obs = Observation(f"silver_{dataset}_{run_date.isoformat()}_{uuid.uuid4().hex}")

@@ -12,7 +12,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,3 +45,14 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{checkpoint_root(spark)}/tiercraft/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def store_table(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh workspace and read back.
+
+    It is computed once, and the planner knows its real size: a small table then
+    joins by broadcast, without a shuffle of the other side.
+    """
+    path = new_workspace(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tiercraft.contracts import COMPLAINT_FIELD_POSITIONS
 from tiercraft.functions.cleaning import null_tokens, unquote_field
+from tiercraft.session import store_table
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^\t"][^\t]*+|)'
@@ -71,13 +72,18 @@ def file_widths(lines: DataFrame) -> DataFrame:
     """``src_file`` and ``width``: the field count of each file's first record.
 
     Nearly always that is line 1, which a pushed-down filter reads alone.  Only
-    files without a record there are searched for their first one.
+    files without a record there are searched for their first one.  The small
+    tables on the way are stored, so that no join shuffles the lines.
     """
-    first = tokenize_lines(lines.where(F.col("line_no") == 1)).where(~F.col("blank"))
-    late = lines.select("src_file").distinct().join(first, "src_file", "left_anti")
-    others = tokenize_lines(lines.join(late, "src_file", "left_semi")).where(~F.col("blank"))
-    records = first.unionByName(others)
-    return records.groupBy("src_file").agg(F.min_by("n_fields", "line_no").alias("width"))
+    def widths(some: DataFrame) -> DataFrame:
+        records = tokenize_lines(some).where(~F.col("blank"))
+        return records.groupBy("src_file").agg(F.min_by("n_fields", "line_no").alias("width"))
+
+    first = store_table(widths(lines.where(F.col("line_no") == 1)), "file-widths")
+    late = store_table(lines.select("src_file").distinct().join(first, "src_file", "left_anti"), "late-records")
+    if late.isEmpty():
+        return first
+    return first.unionByName(store_table(widths(lines.join(late, "src_file", "left_semi")), "file-widths"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

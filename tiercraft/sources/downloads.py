@@ -9,6 +9,7 @@ whole archive's text.  ``land`` appends the records to the landing tables.
 from __future__ import annotations
 
 import io
+import lzma
 import re
 import zipfile
 import zlib
@@ -28,7 +29,8 @@ RECORDS_SCHEMA = "object_path string, dataset string, run_date date, line_no big
 COMPLAINT_MEMBER = "CMPL_FLAT.txt"
 _BATCH_BYTES = 8 << 20
 #: What opening or reading a damaged download raises.
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, LookupError, UnicodeDecodeError, NotImplementedError, RuntimeError)
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, LookupError, UnicodeDecodeError,
+               NotImplementedError, RuntimeError)
 
 
 def _member(content: bytes, name_pattern: str) -> io.BufferedIOBase:
@@ -102,8 +104,8 @@ def read_records(downloads: DataFrame) -> DataFrame:
 def land(spark: SparkSession, landing_dir: str, downloads: DataFrame, records: DataFrame) -> None:
     """Append ``records`` (of :func:`read_records`) and the downloads' metadata to the landing tables.
 
-    Files already in a table are left out, so landing a download again, or after a
-    stop halfway, adds nothing twice.  A station page gets the digits of its file
+    Records already in a table are left out.  So landing a download again adds nothing
+    twice, and after a stop halfway it adds what is still missing.  A station page gets the digits of its file
     name as page number.
     """
     read = records.where(F.col("line_no").isNotNull())
@@ -113,7 +115,7 @@ def land(spark: SparkSession, landing_dir: str, downloads: DataFrame, records: D
     def of(dataset: str) -> DataFrame:
         return read.where(F.col("dataset") == dataset)
 
-    _append(spark, landing_dir, "complaint_lines", ["src_file"], of("complaints").select(
+    _append(spark, landing_dir, "complaint_lines", ["src_file", "line_no"], of("complaints").select(
         F.col("object_path").alias("src_file"), "line_no", "run_date", F.col("text").alias("line")))
     _append(spark, landing_dir, "vehicle_files", ["file_name"], of("vehicles").select(
         F.col("object_path").alias("file_name"), "run_date", F.col("text").alias("body")))

@@ -36,16 +36,18 @@ def flatten_elements(spark: SparkSession, elements: DataFrame) -> DataFrame:
     whole.  ``value`` is the leaf as JSON text, so the number 123 gives ``123``
     and the text "123" gives ``"123"``; JSON null gives null.
 
-    The merged schema of all elements tells how many levels there can be: one
-    step for each object type in it, each of which opens the objects left.
+    The element with the most objects tells how many levels there can be.  Each step
+    opens the objects that are left.
     """
     parsed = elements.select("page_id", "pos", F.parse_json("station").alias("value"))
-    schema = parsed.agg(F.schema_of_variant_agg("value")).first()[0] or ""
+    # Each element has a schema of its own: a merged one hides objects that are numbers elsewhere.
+    objects = F.regexp_count(F.schema_of_variant("value"), F.lit("OBJECT<"))
+    most = parsed.agg(F.max(objects)).first()[0] or 0
     leaves = spark.sql(
         "SELECT s.page_id, s.pos, e.key AS name, e.value FROM {parsed} AS s, LATERAL variant_explode(s.value) AS e",
         parsed=parsed,
     )
-    for _ in range(schema.count("OBJECT<") - 1):
+    for _ in range(most - 1):
         leaves = spark.sql(
             """SELECT l.page_id, l.pos, concat_ws('.', l.name, e.key) AS name, coalesce(e.value, l.value) AS value
             FROM {leaves} AS l,

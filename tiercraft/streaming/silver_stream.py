@@ -40,6 +40,9 @@ from tiercraft.sources.snapshots import SnapshotStore, version_name
 #: Batches whose keys are read from their own output before they are gathered.
 GATHER_AFTER = 32
 
+#: Files far older than the newest one are read too: copies may keep their old times.
+MAX_FILE_AGE = "36500d"
+
 BatchHook = Callable[[SparkSession, str, dt.date, DataFrame, int], None]
 
 
@@ -51,7 +54,7 @@ def read_landing_stream(
     ``max_files_per_trigger`` splits what has landed into batches, oldest file
     first.  It is only for landings that have each object whole in one file.
     """
-    reader = spark.readStream.schema(LANDING_SCHEMAS[table])
+    reader = spark.readStream.schema(LANDING_SCHEMAS[table]).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
