@@ -1,14 +1,18 @@
 """The analyses against plain Python, on small made-up rows and on the test landings."""
 
 import datetime as dt
+import itertools
 import math
 import random
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
+from tests import bruteforce as B
 from tests.conftest import LATEST, as_rows
+from tiercraft.operators import frequent_sets, series
 from tiercraft.operators.distinctive import distinctive_words
 from tiercraft.operators.history import unbroken_runs
 from tiercraft.operators.nearest import nearest_in_group
@@ -114,3 +118,112 @@ def test_quarantine_holds_all_that_the_audits_count(spark, landing):
     files = [r for r in jobs.malformed_record_counts(spark, landing).collect() if r.run_date == LATEST]
     assert got["complaints", "too_wide"] == sum(r.too_wide for r in files)
     assert got["complaints", "bad_quote"] == sum(r.bad_quote for r in files)
+
+
+def test_runs_without_gap(spark):
+    rng, first = random.Random(4), dt.date(1995, 10, 20)
+    rows = [(g, first + dt.timedelta(rng.randrange(2500))) for g in ("a", None, "b") for _ in range(150)]
+    rows += [("c", first), ("c", first + dt.timedelta(7)), ("d", first), ("d", first + dt.timedelta(8)), ("e", None)]
+    want = []
+    for g in {g for g, _ in rows}:
+        run = []
+        for d in [*sorted(d for x, d in rows if x == g and d), None]:
+            if run and (d is None or (d - run[-1]).days > 7):
+                want.append((g, run[0], run[-1], len(run)))
+                run = []
+            run.append(d)
+    got = series.runs_without_gap(spark.createDataFrame(rows, "g string, d date"), ["g"], "d", 7)
+    assert as_rows(got) == sorted(want, key=repr)
+    assert ("c", first, first + dt.timedelta(7), 2) in want and ("d", first, first, 1) in want
+
+
+def best_cut(counts):
+    """Cut, both levels and strength, trying every cut with exact fractions."""
+    def spread(part):
+        return sum(Fraction(x) ** 2 for x in part) - Fraction(sum(part)) ** 2 / len(part)
+
+    if len(counts) < 2 or not spread(counts):
+        return None
+    least, k = min((spread(counts[:k]) + spread(counts[k:]), k) for k in range(1, len(counts)))
+    return k, sum(counts[:k]) / k, sum(counts[k:]) / (len(counts) - k), float(1 - least / spread(counts))
+
+
+def test_level_shift_matches_every_cut(spark):
+    rng = random.Random(5)
+    series_of = {"flat": [2, 2, 2], "one": [3], "tie": [1, 2, 1], "mirror": [5, 0, 0, 0, 5], "step": [1] * 20 + [4] * 9}
+    series_of |= {f"r{i}": [rng.choice((1, 2, 3))] + [rng.choice((0, 0, 1, 5)) for _ in range(rng.randrange(1, 40))] for i in range(60)}
+    end, rows, want = dt.date(2024, 3, 1), [], []
+    for g, counts in series_of.items():
+        at = [2024 * 12 + 2 - len(counts) + i for i in range(len(counts))]
+        months = [dt.date(m // 12, m % 12 + 1, 1) for m in at]
+        rows += [(g, m + dt.timedelta(rng.randrange(28))) for m, n in zip(months, counts) for _ in range(n)]
+        if cut := best_cut(counts):
+            want.append((g, months[cut[0]], *[round(x, 9) for x in cut[1:]]))
+    got = as_rows(series.level_shift(spark.createDataFrame(rows, "g string, d date"), ["g"], "d", end))
+    assert got == sorted(want, key=repr)
+
+
+def test_sets_above_chance_match_all_subsets(spark):
+    rng = random.Random(6)
+    baskets = [{x for x in "abcdefg" if rng.random() < p} for p in (0.1, 0.2, 0.7) for _ in range(60)] + [set("uvwxyz")] * 3
+    baskets = [b for b in baskets if b]
+    share = {x: sum(x in b for b in baskets) / len(baskets) for x in "abcdefguvwxyz"}
+    want = []
+    for size in range(2, 8):
+        for items in itertools.combinations(sorted(share), size):
+            n, expected = sum(b.issuperset(items) for b in baskets), len(baskets) * math.prod(share[x] for x in items)
+            if n >= 3 and n > expected + 1e-9:
+                want.append((items, n, round(expected, 9)))
+    rows = spark.createDataFrame([(i, x) for i, b in enumerate(baskets) for x in b], "b int, x string")
+    assert as_rows(frequent_sets.sets_above_chance(rows, "b", "x", 3)) == sorted(want, key=repr)
+    assert (tuple("uvwxyz"), 3, round(len(baskets) * (3 / len(baskets)) ** 6, 9)) in want
+    assert frequent_sets.sets_above_chance(rows.limit(0), "b", "x", 3).isEmpty()
+
+
+def complaint_components(landing):
+    """Per complaint number, its first record and the components of all its records."""
+    found = {}
+    for t in B.complaint_tokens(landing, LATEST):
+        if t["odi_number"] is not None:
+            found.setdefault(t["odi_number"], (B.type_complaint(t), set()))[1].add(B.clean_text(t["component"]))
+    return found
+
+
+def test_complaint_bursts(spark, landing):
+    dates = defaultdict(list)
+    for first, components in complaint_components(landing).values():
+        for c in components:
+            if first["received_date"]:
+                dates[first["make"], first["model"], c].append(first["received_date"])
+    want = []
+    for group, days in dates.items():
+        run = []
+        for d in [*sorted(days), dt.date.max]:
+            if run and (d - run[-1]).days > 30:
+                want += [(*group, run[0], run[-1], len(run))] * (len(run) > 1)
+                run = []
+            run.append(d)
+    assert want and as_rows(analyses.complaint_bursts(spark, landing, LATEST)) == sorted(want, key=repr)
+
+
+def test_component_sets(spark, landing):
+    baskets = [{c for c in components if c is not None} for _, components in complaint_components(landing).values()]
+    baskets = [b for b in baskets if b]
+    own = Counter(c for b in baskets for c in b)
+    sets = Counter(s for b in baskets for size in range(2, len(b) + 1) for s in itertools.combinations(sorted(b), size))
+    want = {s: (n, len(baskets) * math.prod(own[c] / len(baskets) for c in s)) for s, n in sets.items() if n >= 3}
+    got = {tuple(r.components): (r.complaints, r.expected) for r in analyses.component_sets(spark, landing, LATEST).collect()}
+    assert got == {s: (n, pytest.approx(e)) for s, (n, e) in want.items() if n > e}
+
+
+def test_complaint_shift_month(spark, landing):
+    months = defaultdict(Counter)
+    for c in B.silver_complaints(landing, LATEST)[0]:
+        if None not in (c["odi_number"], c["make"], c["model"], c["received_date"]) and c["received_date"] < dt.date(2026, 3, 1):
+            months[c["make"], c["model"]][c["received_date"].year * 12 + c["received_date"].month - 1] += 1
+    want = []
+    for group, counts in months.items():
+        if cut := best_cut([counts[m] for m in range(min(counts), 2026 * 12 + 2)]):
+            month = min(counts) + cut[0]
+            want.append((*group, dt.date(month // 12, month % 12 + 1, 1), *[round(x, 9) for x in cut[1:]]))
+    assert want and as_rows(analyses.complaint_shift_month(spark, landing, LATEST)) == sorted(want, key=repr)

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tiercraft.contracts import STATIONS, VEHICLES, TableContract
 from tiercraft.functions import cleaning
+from tiercraft.operators import frequent_sets, series
 from tiercraft.operators.distinctive import distinctive_words
 from tiercraft.operators.history import unbroken_runs
 from tiercraft.operators.nearest import nearest_in_group
 from tiercraft.plans import refresh, silver
 from tiercraft.plans.jobs import filter_station_scope
-from tiercraft.session import new_workspace
+from tiercraft.session import new_workspace, store_table
 from tiercraft.sources import complaint_file, station_pages, vehicle_csv
 from tiercraft.sources import downloads as downloaded
 from tiercraft.sources.catalog import page_path
@@ -26,13 +27,12 @@ from tiercraft.sources.landings import dataset_run_dates, latest_run_date, read_
 from tiercraft.sources.snapshots import SnapshotStore
 
 
-def component_complaint_trends(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
-    """Complaints per make, model, component and month, with the monthly average of the year before.
+def component_complaints(spark: SparkSession, landing_dir: str, day: dt.date) -> DataFrame:
+    """``make, model, received_date, component``: dated complaints, one row for each of their components.
 
     A complaint has one record per component.  Its make, model and date come from
     the first record, its components from all of them.
     """
-    day = run_date or latest_run_date(spark, landing_dir)
     records = silver.complaint_tokens(read_dataset_landing(spark, landing_dir, "complaints", day))
     typed = silver.type_complaints(records).where(F.col("odi_number").isNotNull())
     # Components sit in structs because collect_set leaves out plain nulls.
@@ -40,15 +40,49 @@ def component_complaint_trends(spark: SparkSession, landing_dir: str, run_date:
         F.min_by(F.struct("make", "model", "received_date"), F.struct("src_file", "line_no")).alias("first"),
         F.collect_set(F.struct("component")).alias("components"),
     ).where(F.col("first.received_date").isNotNull())
-    monthly = complaints.select(
-        "first.make", "first.model", F.trunc("first.received_date", "month").alias("month"), F.inline("components"),
-    ).groupBy("make", "model", "component", "month").agg(F.count(F.lit(1)).alias("complaints"))
+    return complaints.select("first.*", F.inline("components"))
+
+
+def component_complaint_trends(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Complaints per make, model, component and month, with the monthly average of the year before."""
+    complaints = component_complaints(spark, landing_dir, run_date or latest_run_date(spark, landing_dir))
+    monthly = complaints.withColumn("month", F.trunc("received_date", "month")).groupBy("make", "model", "component", "month").agg(F.count(F.lit(1)).alias("complaints"))
     month_number = F.year("month") * 12 + F.month("month")
     year_before = Window.partitionBy("make", "model", "component").orderBy(month_number).rangeBetween(-12, -1)
     average = F.coalesce(F.sum("complaints").over(year_before), F.lit(0)) / F.lit(12.0)
     return monthly.select("make", "model", "component", "month", "complaints", average.alias("prior_year_avg"))
 
 
+def complaint_bursts(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None, gap_days: int = 30) -> DataFrame:
+    """Runs of two or more complaints about one component of a model, each at most ``gap_days`` after the one before."""
+    complaints = component_complaints(spark, landing_dir, run_date or latest_run_date(spark, landing_dir))
+    group = ["make", "model", "component"]
+    runs = series.runs_without_gap(complaints, group, "received_date", gap_days).where("rows > 1")
+    return runs.select(*group, F.col("first").alias("first_received"), F.col("last").alias("last_received"),
+                       F.col("rows").alias("complaints"))
+
+
+def complaint_shift_month(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Per make and model, the month from which its monthly complaints ran at a different level.
+
+    The series starts with the first complaint and ends before the month of the run date.
+    """
+    day = run_date or latest_run_date(spark, landing_dir)
+    end = day.replace(day=1)
+    complaints = silver.silver_frame(spark, landing_dir, "complaints", day).where(F.col("received_date") < F.lit(end))
+    complete = complaints.na.drop(subset=["odi_number", "make", "model", "received_date"])
+    return series.level_shift(complete, ["make", "model"], "received_date", end).withColumnRenamed("month", "shift_month")
+
+
+def component_sets(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None, least: int = 3) -> DataFrame:
+    """Sets of components that at least ``least`` complaints report together, and more than chance explains."""
+    day = run_date or latest_run_date(spark, landing_dir)
+    records = silver.complaint_tokens(read_dataset_landing(spark, landing_dir, "complaints", day))
+    reported = records.select("odi_number", cleaning.clean_text("component").alias("component")).na.drop()
+    sets = frequent_sets.sets_above_chance(store_table(reported.distinct(), "reported-components"), "odi_number", "component", least)
+    return sets.select(F.col("items").alias("components"), F.col("baskets").alias("complaints"), "expected")
+
+
 def distinctive_complaint_words(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Per make, the twenty words that set its complaint summaries apart from those of other makes."""
     day = run_date or latest_run_date(spark, landing_dir)

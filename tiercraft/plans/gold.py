@@ -38,7 +38,7 @@ SIZES_SCHEMA = T.StructType([
 ])
 
 
-def _write_counted(store: SnapshotStore, df: DataFrame, table: str, run_date: dt.date) -> GoldSize:
+def write_counted(store: SnapshotStore, df: DataFrame, table: str, run_date: dt.date) -> GoldSize:
     obs = Observation(f"gold_{table}_{run_date.isoformat()}_{uuid.uuid4().hex}")
     contract = gold_contract(table)
     out = df.select(*contract.columns).observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -89,7 +89,7 @@ def build_gold(
         first["fuel_economy_by_make_year"] = A.fuel_economy_by_make_year(silver["vehicles"])
     # The first three tables are independent and written together.
     written = run_all([
-        (lambda t=t, df=df: _write_counted(store, df, t, run_date)) for t, df in first.items()
+        (lambda t=t, df=df: write_counted(store, df, t, run_date)) for t, df in first.items()
     ])
     sizes = [s for s in written if s.gold_table in wanted]
     if "vehicle_trends" in wanted:
@@ -97,7 +97,7 @@ def build_gold(
             *A.MODEL_KEY, "complaint_count"
         )
         trends = A.vehicle_trends(counts, A.fuel_economy_by_model(silver["vehicles"]))
-        sizes.append(_write_counted(store, trends, "vehicle_trends", run_date))
+        sizes.append(write_counted(store, trends, "vehicle_trends", run_date))
     save_sizes(spark, store, sizes, run_date)
     return sizes
 
