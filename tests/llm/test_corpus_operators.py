@@ -3,6 +3,7 @@
 import collections
 import math
 import re
+import time
 import zlib
 
 import numpy as np
@@ -273,6 +274,29 @@ def test_main_text():
     assert [html_extraction.main_text(h) for h in ("", "<p>", "only text", "</div><b>x")] == ["", "", "only text", "x"]
 
 
+def test_page_text_keeps_named_headings_and_paragraphs():
+    # Made-up page with ids made from the headings' own words.
+    page = """<article><h2 id="social-effects">Social effects</h2><p class="market-share">The share of the market grew.</p>
+    <![foo[bar]]><p>More text.</p></article>"""
+    assert html_extraction.main_text(page) == "Social effects The share of the market grew. More text."
+
+
+def test_broken_pages_never_stop_the_job():
+    # Made-up fragments in random order.
+    parts = ["<", ">", "<!", "<![", "<!--", "-->", "<p>", "</p", '<a href="x', '"', "'", "&amp", "&#x", "&#99999999999;", "<script>",
+             "</article>", "<article class=ad>", "text ", "/", "=", "<?", "]]>", "<title>", "<textarea>", "</", "CDATA[", "if IE]"]
+    draw = np.random.default_rng(0)
+    for _ in range(5000):
+        html_extraction.main_text("".join(draw.choice(parts, draw.integers(0, 25))))
+
+
+@pytest.mark.parametrize("page", ["<span>x </b>" * 20_000, "<p><div>" + "<span>" * 20_000 + "<p>a</p>" * 20_000])
+def test_many_unclosed_elements_take_linear_time(page):
+    started = time.process_time()
+    assert html_extraction.main_text(page)
+    assert time.process_time() - started < 10
+
+
 def test_main_text_within_marked_wrappers():
     text = "The council met on Tuesday to discuss the bridge. Work should begin in June, officials said."
     menu, body = "<nav><ul><li><a href=/a>Menu</a></ul></nav>", f"<div><p>{text}</p></div>"

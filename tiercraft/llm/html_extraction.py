@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -36,6 +37,8 @@ _MARKS = set("ad ads advert advertisement alert banner breadcrumb breadcrumbs co
 _ARTICLE = {"article", "main"}
 _CLOSED_BY_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                      "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements whose names often come from their own words, and say nothing about their part in the page.
+_NAMED_FREELY = set("h1 h2 h3 h4 h5 h6 p".split())
 _SCOPE = set("ul ol dl table body article section div".split())
 _WORD = re.compile(r"[a-z]+")
 
@@ -47,6 +50,8 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tag, self.parent, self.dropped, self.marked = ["html"], [-1], [False], [False]
         self.open, self.texts = [0], []
+        # Where elements of each tag stand among the open ones, innermost last.
+        self.places = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -63,6 +68,7 @@ class _Tree(HTMLParser):
                             or ("hidden" in named and tag not in ("body", *_ARTICLE)))
         self.marked.append(self._is_marked(tag, named))
         if tag not in _VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(len(self.tag) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -75,22 +81,24 @@ class _Tree(HTMLParser):
 
     def _close(self, tags: set[str], scope: set[str]) -> None:
         """Closes the innermost open element of ``tags`` unless one of ``scope`` encloses it more closely."""
-        for i in range(len(self.open) - 1, 0, -1):
-            tag = self.tag[self.open[i]]
-            if tag in tags:
-                del self.open[i:]
-                return
-            if tag in scope:
-                return
+        place, barrier = (max((self.places[t][-1] for t in some if self.places[t]), default=0) for some in (tags, scope))
+        if place and place >= barrier:
+            for node in self.open[place:]:
+                self.places[self.tag[node]].pop()
+            del self.open[place:]
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A section such as ``<![if IE]>`` is a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i)
 
     def _is_marked(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in ("html", "body"):
+        if tag in ("html", "body") or tag in _NAMED_FREELY:
             return False
         named = " ".join(attrs.get(a) or "" for a in ("class", "id", "role")).lower()
         words = set(_WORD.findall(named))
         # A header within the article holds its title; elsewhere it is the site's.
         if tag not in _ARTICLE and (tag == "header" or "header" in words):
-            return not any(self.tag[i] in _ARTICLE for i in self.open)
+            return not any(self.places[t] for t in _ARTICLE)
         return tag in _ASIDE or bool(words & _MARKS)
 
     def drop_marked(self) -> None:
