@@ -19,8 +19,13 @@ from pyspark.sql import functions as F
 from tiercraft.llm.shared_tables import save
 from tiercraft.session import new_workspace
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore"
+#: State on disk.  Its many small stores reserve no space ahead, and a batch writes only what it changed.
+STATE_SETTINGS = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 #: A group is hot if it holds more than one in this many of all documents, so there are never more hot groups.
 HOT_GROUPS = 10_000
 
@@ -47,13 +52,15 @@ def update_groups(docs: DataFrame, work: str) -> None:
         changed.withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{work}/groups")
 
     conf = docs.sparkSession.conf
-    before = conf.get(_STATE_STORE, None)
-    conf.set(_STATE_STORE, _ROCKSDB)
+    before = {name: conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        conf.set(name, value)
     try:
         query = (_groups(docs, "digest").writeStream.outputMode("update").foreachBatch(store)
                  .option("checkpointLocation", f"{work}/state").trigger(availableNow=True).start())
     finally:
-        conf.unset(_STATE_STORE) if before is None else conf.set(_STATE_STORE, before)
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
     query.awaitTermination()
 
 
