@@ -27,7 +27,8 @@ MAX_TRAINING_TEXTS = 40_000
 SWITCH_PENALTY = 12.0
 UNKNOWN = "und"
 _SLOTS = 1 << 18
-_BATCH_BYTES = 6 << 20
+#: Text taken at once: to label words, and to count them.  Both need many times as much memory.
+_BATCH_BYTES, _COUNTED_BYTES = 3 << 20, 1 << 20
 
 _LETTERS = ta.byte_table(bytes([*range(65, 91), *range(97, 123), *range(128, 256)]))
 
@@ -80,7 +81,7 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", key: str
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = len(languages)
         sums, scripts = np.zeros(_SLOTS * n, np.int64), np.zeros(16 * n, np.int64)
-        for part in ta.slabs(batches):
+        for part in ta.slabs(batches, limit=_COUNTED_BYTES):
             words, triples, whole, bits = _word_slots(part.column("text"))
             spoken = pc.index_in(part.column("lang"), pa.array(languages)).to_numpy().astype(np.int64)
             word_lang = spoken[words.text_of()]
