@@ -18,7 +18,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Memory for stretches beside the vocabulary, in bytes, before starting afresh.
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 160 << 20
 #: Longer stretches rarely come again, and are not remembered.
 LONGEST_REMEMBERED = 60
 #: What a remembered stretch takes beside its bytes: objects and table entries for it and its stem.
