@@ -27,20 +27,25 @@ from tiercraft.sources.landings import dataset_run_dates, latest_run_date, read_
 from tiercraft.sources.snapshots import SnapshotStore
 
 
-def component_complaints(spark: SparkSession, landing_dir: str, day: dt.date) -> DataFrame:
-    """``make, model, received_date, component``: dated complaints, one row for each of their components.
+def complaint_components(spark: SparkSession, landing_dir: str, day: dt.date) -> DataFrame:
+    """``odi_number, make, model, model_year, received_date, component``: a row for each component of a complaint.
 
-    A complaint has one record per component.  Its make, model and date come from
-    the first record, its components from all of them.
+    A complaint has one record per component.  Its make, model, year and date come
+    from the first record, its components from all of them.
     """
     records = silver.complaint_tokens(read_dataset_landing(spark, landing_dir, "complaints", day))
     typed = silver.type_complaints(records).where(F.col("odi_number").isNotNull())
     # Components sit in structs because collect_set leaves out plain nulls.
     complaints = typed.groupBy("odi_number").agg(
-        F.min_by(F.struct("make", "model", "received_date"), F.struct("src_file", "line_no")).alias("first"),
+        F.min_by(F.struct("make", "model", "model_year", "received_date"), F.struct("src_file", "line_no")).alias("first"),
         F.collect_set(F.struct("component")).alias("components"),
-    ).where(F.col("first.received_date").isNotNull())
-    return complaints.select("first.*", F.inline("components"))
+    )
+    return complaints.select("odi_number", "first.*", F.inline("components"))
+
+
+def component_complaints(spark: SparkSession, landing_dir: str, day: dt.date) -> DataFrame:
+    """The dated rows of :func:`complaint_components`."""
+    return complaint_components(spark, landing_dir, day).where(F.col("received_date").isNotNull())
 
 
 def component_complaint_trends(spark: SparkSession, landing_dir: str, run_date: dt.date | None = None) -> DataFrame:

@@ -570,6 +570,14 @@ def serving_table_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _union(serving.table_history(spark, store, g.name) for g in GOLD)
 
 
+def restore_serving_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load the two latest dates, then take the second load back from every serving table."""
+    store = _store(spark, "restore_serving_tables")
+    old, new = _load_two_dates(spark, landing_dir, store)
+    serving.load_gold(spark, store, new)
+    return serving.restore_tables(spark, store, old)
+
+
 def remove_superseded_versions(spark: SparkSession, landing_dir: str, keep: int = 1) -> DataFrame:
     """Refresh and load two dates, the latest refreshed twice, then delete the versions that were replaced.
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import astuple, dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,11 +23,13 @@ from tiercraft.operators import upsert
 from tiercraft.operators.compare import same_value
 from tiercraft.plans.concurrent import run_all
 from tiercraft.plans.gold import read_gold
-from tiercraft.sources.snapshots import SnapshotStore
+from tiercraft.sources.snapshots import SnapshotNotFound, SnapshotStore
 
 SERVING = "serving"
 #: Stands before the loaded run date in the name of a serving table's version.
 LOAD_MARK = "-load-"
+#: Ends the name of a version that took back later loads.
+RESTORE_MARK = "-restored"
 
 
 @dataclass
@@ -111,17 +114,26 @@ def read_loads(store: SnapshotStore, run_date: dt.date) -> DataFrame:
     return store.read("audit", "serving_loads", run_date, LOAD_AUDIT_SCHEMA)
 
 
+def loaded_versions(store: SnapshotStore, table: str) -> list[str]:
+    """Folder names of a serving table's stored versions, oldest first."""
+    return [v for v in store.committed_versions(store.table_path(SERVING, table)) if LOAD_MARK in v]
+
+
+def _loaded_date(version: str) -> dt.date:
+    return dt.date.fromisoformat(version.split(LOAD_MARK)[1].removesuffix(RESTORE_MARK))
+
+
 def table_history(spark: SparkSession, store: SnapshotStore, table: str) -> DataFrame:
     """Every stored version of a serving table, the date it loaded and what that load changed.
 
-    Versions count from the oldest one still stored.  Loads never delete rows, so
-    a key without a row in the version before is new.
+    Versions count from the oldest one still stored.  A restored version has the
+    date of the load that it brought back.
     """
     contract = gold_contract(table)
     folder = store.table_path(SERVING, table)
-    names = [v for v in store.committed_versions(folder) if LOAD_MARK in v]
+    names = loaded_versions(store, table)
     versions = spark.createDataFrame(
-        [(table, i, v, dt.date.fromisoformat(v.split(LOAD_MARK)[1])) for i, v in enumerate(names, start=1)],
+        [(table, i, v, _loaded_date(v)) for i, v in enumerate(names, start=1)],
         "serving_table string, version bigint, folder string, load_run_date date",
     )
     if not names:
@@ -132,7 +144,9 @@ def table_history(spark: SparkSession, store: SnapshotStore, table: str) -> Data
     for i, v in enumerate(names, start=1):
         part = spark.read.schema(contract.schema).parquet(f"{folder}/{v}").withColumn("version", F.lit(i).cast("bigint"))
         rows = part if rows is None else rows.unionByName(part)
-    before = F.lag(F.struct(*[f.name for f in others])).over(Window.partitionBy(*contract.key).orderBy("version"))
+    # A key may be missing from the version right before, if a restore removed it.
+    before = F.lag(F.struct("version", *[f.name for f in others])).over(Window.partitionBy(*contract.key).orderBy("version"))
+    before = F.when(before["version"] == F.col("version") - 1, before)
     same = F.lit(True)
     for f in others:
         same = same & same_value(F.col(f.name), F.col("before")[f.name], isinstance(f.dataType, T.DoubleType))
@@ -145,6 +159,41 @@ def table_history(spark: SparkSession, store: SnapshotStore, table: str) -> Data
         "serving_table", "version", "load_run_date", "total_rows", "inserted_rows", "changed_rows")
 
 
+def restore_tables(spark: SparkSession, store: SnapshotStore, run_date: dt.date) -> DataFrame:
+    """Bring every serving table back to its content after the latest load of ``run_date``.
+
+    The old content becomes a new version, so all versions in between stay readable.
+    Fails before it changes anything if some table has no version of that load.  A
+    rerun after a stop ends with the same content.
+    """
+    sources = {}
+    for g in GOLD:
+        names = loaded_versions(store, g.name)
+        loads = [i for i, v in enumerate(names) if v.endswith(f"{LOAD_MARK}{run_date.isoformat()}")]
+        if not loads:
+            raise SnapshotNotFound(f"no stored version of serving table {g.name!r} from a load of {run_date.isoformat()}")
+        sources[g.name] = loads[-1], names
+    rows = run_all([(lambda t=t, at=at, names=names: _restore_table(spark, store, t, at, names))
+                    for t, (at, names) in sources.items()])
+    return spark.createDataFrame(rows, "serving_table string, restored_version bigint, current_version bigint, "
+                                 "removed_rows bigint, reverted_rows bigint, total_rows bigint")
+
+
+def _restore_table(spark: SparkSession, store: SnapshotStore, table: str, at: int, names: list[str]) -> tuple:
+    contract = gold_contract(table)
+    good = spark.read.schema(contract.schema).parquet(f"{store.table_path(SERVING, table)}/{names[at]}")
+    old, new = F.col("old"), F.col("new")
+    same = [same_value(old[f.name], new[f.name], isinstance(f.dataType, T.DoubleType))
+            for f in contract.schema.fields if f.name not in contract.key]
+    changes = upsert.paired_rows(current_serving(store, table), good, contract.key).agg(
+        F.count_if(new.isNull()).alias("removed"),
+        F.count_if(old.isNotNull() & new.isNotNull() & ~reduce(Column.__and__, same)).alias("reverted"),
+        F.count(new).alias("total"),
+    ).first()
+    store.write_version(good, SERVING, table, f"{LOAD_MARK}{_loaded_date(names[at]).isoformat()}{RESTORE_MARK}")
+    return table, at + 1, len(names) + 1, changes.removed, changes.reverted, changes.total
+
+
 def serving_sizes(spark: SparkSession, store: SnapshotStore) -> DataFrame:
     rows = []
     for g in GOLD:
