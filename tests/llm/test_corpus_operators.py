@@ -7,6 +7,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -234,7 +235,8 @@ def test_word_model_is_exact_and_the_full_model_better(docs):
     for _, text in plain(docs):
         counts.update([*WORD.findall(lower(text)), None])
     total, distinct = sum(counts.values()), len(counts)
-    scored = language_model.with_log_probability(docs, language_model.train(docs), language_model.count_words(docs))
+    words = language_model.count_words(docs)
+    scored = language_model.with_log_probability(docs, language_model.train(docs, language_model.totals(words)), words)
     got = collections.Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 5)) for r in scored.collect())
     want = collections.Counter()
     for key, text in plain(docs):
@@ -246,6 +248,29 @@ def test_word_model_is_exact_and_the_full_model_better(docs):
     assert sums.base_score < sums.score < 0
 
 
+def test_words_of_one_class_are_told_apart_by_context(spark):
+    rows = [(i, ("red ant " if i % 2 else "big ent ") * 30) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    words = language_model.count_words(docs)
+    weights = language_model.train(docs, language_model.totals(words))
+    asked = spark.createDataFrame([(1, "red ant"), (2, "red ent"), (3, "big ent"), (4, "big ant")], docs.schema)
+    score = {r.doc_id: r.score for r in language_model.with_log_probability(asked, weights, words).collect()}
+    # Both pairs hold the same words, so only their order can set them apart.
+    assert score[1] + score[3] > score[2] + score[4] + 1
+
+
+def test_softmax_follows_its_definition():
+    rng = np.random.default_rng(2)
+    tokens = language_model.read_tokens(pa.array(["a few words, a few", None, "", "more words"]))
+    known = language_model.Counts(99, 9, rng.integers(0, 9, (32, 32)), rng.integers(0, 9, (32, 32)))
+    weights, first = rng.normal(size=(3 << 15, 32)).astype(np.float32), known.first_scores()
+    for factor in language_model._factors(tokens):
+        got = language_model._log_probability(weights, first, factor)
+        for i, outcome in enumerate(factor.outcome):
+            scores = [first[factor.start[i], k] + sum(weights[row[i], k] for row in factor.rows) for k in range(32)]
+            assert got[i] == pytest.approx(scores[outcome] - math.log(sum(map(math.exp, scores))), abs=1e-4)
+
+
 def test_url_rules_and_model(spark):
     urls = [(1, "http://A.Example.com/en/1?x#y"), (2, "https://www.example.com/en/"), (3, "ftp://x.net/fr/a"), (4, None),
             (5, "no address"), (6, "http://com"), (7, "http://notexample.com/en/"), (8, "https://poker-bonus.org/de/1"),

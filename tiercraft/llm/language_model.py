@@ -1,11 +1,13 @@
 """Log probabilities of texts from a hashed maximum-entropy model.
 
 The probability of a word is that of its class, given the words before it,
-times that of the word within its class.  Classes are groups of word endings.
-The first factor is a softmax over classes whose weights belong to hashed
-features: the word before, the pair of endings before, and the words two and
-three places back.  The second factor, and the plain word model beside it, use
-exact counts of all training words.
+times that of its group within the class, given the same words, times that of
+the word within its group.  Classes are sets of word endings, and a class deals
+its words into groups by hash.  The first two factors are softmaxes.  They start
+from the shares that classes and groups have in the training texts, and learn
+weights for hashed features: the word before, the pair of endings before, and
+the words two and three places back.  The last factor, and the plain word model
+beside it, use exact counts of all training words.
 
 Counts of frequent words travel with the scoring tasks in a table of fixed
 size.  The occurrences of all other words are joined with the full counts.
@@ -30,8 +32,10 @@ from tiercraft.llm.shared_tables import save
 ROUNDS = 2
 _CLASS_BITS = 5
 _CLASSES = 1 << _CLASS_BITS
-_FEATURE_BITS = 15
-_FEATURES = 4
+#: Rows of weights for the features of classes, and for those of groups.
+_CLASS_ROW_BITS, _GROUP_ROW_BITS = 15, 16
+#: Scores beyond this are cut, so that their exponentials stay finite.
+_SCORE_LIMIT = 60
 _STEP_TOKENS = 4096
 _RATE = 0.15
 _BLOCK = 64
@@ -47,18 +51,34 @@ END = np.uint64(0)
 class Tokens(NamedTuple):
     """All words of some texts, each text closed by END."""
 
-    word: np.ndarray  # class in the upper bits, then a hash
+    word: np.ndarray  # class in the upper bits, then a hash, whose upper bits are the group
     first: np.ndarray  # index of each text's first token
     place: np.ndarray  # of a token in its text
 
 
 class Counts(NamedTuple):
-    """Exact totals of the training words."""
+    """Exact totals of the training words: all of them, and those of each class (row) and group (column)."""
 
     tokens: int
     distinct: int
-    class_tokens: np.ndarray
-    class_distinct: np.ndarray
+    group_tokens: np.ndarray
+    group_distinct: np.ndarray
+
+    def first_scores(self) -> np.ndarray:
+        """Scores before any learning: a row for the groups of each class, then one for the classes."""
+        share = np.vstack([self.group_tokens + 1, self.group_tokens.sum(1) + 1])
+        return np.log(share / share.max(1, keepdims=True)).astype(np.float32)
+
+
+class Factor(NamedTuple):
+    """One softmax over all tokens."""
+
+    rows: np.ndarray  # of weights, one for each feature and token
+    start: np.ndarray  # row of the first scores
+    outcome: np.ndarray
+
+    def part(self, at: slice) -> Factor:
+        return Factor(self.rows[:, at], self.start[at], self.outcome[at])
 
 
 def read_tokens(column: pa.Array) -> Tokens:
@@ -80,57 +100,83 @@ def word_class(word: np.ndarray) -> np.ndarray:
     return (word >> np.uint64(64 - _CLASS_BITS)).astype(np.int64)
 
 
-def _features(tokens: Tokens) -> np.ndarray:
-    """The rows of the weight table that each token's context points to."""
-    def back(n: int) -> np.ndarray:
-        return np.where(tokens.place >= n, np.concatenate([np.full(n, END), tokens.word[:-n]])[: len(tokens.word)], END)
+def word_group(word: np.ndarray) -> np.ndarray:
+    return (word >> np.uint64(64 - 2 * _CLASS_BITS)).astype(np.int64) % _CLASSES
 
-    one, two, three = back(1), back(2), back(3)
-    endings = (word_class(one) * _CLASSES + word_class(two)).astype(np.uint64)
-    keys = [one, endings, two, three]
-    shift = np.uint64(64 - _FEATURE_BITS)
-    return np.stack([ta.mix(k + np.uint64((i + 1) << 56)) >> shift for i, k in enumerate(keys)]).astype(np.int64)
 
+def _rows(keys: list[np.ndarray], bits: int) -> np.ndarray:
+    shift = np.uint64(64 - bits)
+    return np.stack([ta.mix(k + np.uint64((i + 1) << 56)) >> shift for i, k in enumerate(keys)]).astype(np.int64)
 
-def _class_scores(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural logarithm of every class's probability for each token."""
-    scores = weights[rows[0]]
-    for row in rows[1:]:
-        scores += weights[row]
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
+def _factors(tokens: Tokens) -> list[Factor]:
+    """The softmax over classes and the one over the groups of each token's class."""
+    def back(n: int) -> np.ndarray:
+        return np.where(tokens.place >= n, np.concatenate([np.full(n, END), tokens.word[:-n]])[: len(tokens.word)], END)
 
-def _learn(weights: np.ndarray, moved: np.ndarray, tokens: Tokens) -> None:
+    one, two, three = back(1), back(2), back(3)
+    endings = (word_class(one) * _CLASSES + word_class(two)).astype(np.uint64)
+    own = word_class(tokens.word)
+    within = [ta.mix(word) + own.astype(np.uint64) for word in (one, two)]
+    return [
+        Factor(_rows([one, endings, two, three], _CLASS_ROW_BITS), np.full(len(own), _CLASSES), own),
+        Factor(_rows(within, _GROUP_ROW_BITS) + (1 << _CLASS_ROW_BITS), own, word_group(tokens.word)),
+    ]
+
+
+def _scores(weights: np.ndarray, first: np.ndarray, factor: Factor) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scores of every outcome for each token, their exponentials, and the sums of these."""
+    scores = first.take(factor.start, 0)
+    for row in factor.rows:
+        scores += weights.take(row, 0)
+    np.clip(scores, -_SCORE_LIMIT, _SCORE_LIMIT, out=scores)
+    powers = np.exp(scores)
+    return scores, powers, np.einsum("ij->i", powers)
+
+
+def _log_probability(weights: np.ndarray, first: np.ndarray, factor: Factor) -> np.ndarray:
+    """Natural logarithm of the probability of each token's outcome."""
+    out = np.empty(len(factor.outcome))
+    for i in range(0, len(out), _STEP_TOKENS):
+        part = factor.part(slice(i, i + _STEP_TOKENS))
+        scores, _, total = _scores(weights, first, part)
+        out[i : i + _STEP_TOKENS] = scores[np.arange(len(total)), part.outcome] - np.log(total)
+    return out
+
+
+def _learn(weights: np.ndarray, moved: np.ndarray, first: np.ndarray, tokens: Tokens) -> None:
     """Gradient steps on the log likelihood, each over a few thousand tokens."""
-    features, groups = _features(tokens), word_class(tokens.word)
-    for i in range(0, len(groups), _STEP_TOKENS):
-        rows, group = features[:, i : i + _STEP_TOKENS], groups[i : i + _STEP_TOKENS]
-        slope = -np.exp(_class_scores(weights, rows))
-        slope[np.arange(len(group)), group] += 1
-        for row in rows:
-            order = np.argsort(row)
-            ordered = row[order]
-            starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-            total, own = np.add.reduceat(slope[order], starts, axis=0), ordered[starts]
-            moved[own] += (total**2).mean(1)
-            weights[own] += _RATE * total / np.sqrt(moved[own, None] + 1e-2)
-
-
-def train(docs: DataFrame, text: str = "text", key: str = "doc_id", rounds: int = ROUNDS) -> np.ndarray:
-    """Class weights learned from every text.
+    for factor in _factors(tokens):
+        for i in range(0, len(factor.outcome), _STEP_TOKENS):
+            part = factor.part(slice(i, i + _STEP_TOKENS))
+            _, powers, total = _scores(weights, first, part)
+            slope = powers / -total[:, None]
+            slope[np.arange(len(total)), part.outcome] += 1
+            for row in part.rows:
+                # Within a factor, 16 bits tell all rows apart and sort fastest.
+                order = np.argsort(row.astype(np.uint16), kind="stable")
+                ordered = row[order]
+                starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+                change, own = np.add.reduceat(slope.take(order, 0), starts, axis=0), ordered[starts]
+                moved[own] += np.einsum("ij,ij->i", change, change) / _CLASSES
+                weights[own] += _RATE * change / np.sqrt(moved[own, None] + 1e-2)
+
+
+def train(docs: DataFrame, known: Counts, text: str = "text", key: str = "doc_id", rounds: int = ROUNDS) -> np.ndarray:
+    """Weights of both softmaxes, learned from every text; ``known`` are the totals of the same texts.
 
     In each round the tasks start from the shared weights and take gradient
     steps on their own texts.  Spark then averages their weights, by the number
     of tokens that reached each row, and the next round starts from there.
     """
-    weights = np.zeros((1 << _FEATURE_BITS, _CLASSES), np.float32)
+    weights = np.zeros(((1 << _CLASS_ROW_BITS) + (1 << _GROUP_ROW_BITS), _CLASSES), np.float32)
+    first = known.first_scores()
     chosen = docs.select(F.col(text).alias("text"), F.pmod(F.xxhash64(key, F.lit(5)), F.lit(rounds)).alias("round"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, moved = weights.copy(), np.zeros(len(weights), np.float32)
         for part in ta.slabs(batches):
-            _learn(own, moved, read_tokens(part.column("text")))
+            _learn(own, moved, first, read_tokens(part.column("text")))
         change = (own - weights) * np.sqrt(moved)[:, None]
         rows = np.concatenate([change, np.sqrt(moved)[:, None]], axis=1).reshape(-1, _BLOCK * (_CLASSES + 1))
         reached = np.flatnonzero(rows.any(1))
@@ -170,11 +216,11 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def totals(counts: DataFrame) -> Counts:
-    group = F.shiftrightunsigned("word", 64 - _CLASS_BITS).cast("int").alias("group")
-    tokens, distinct = np.zeros(_CLASSES, np.int64), np.zeros(_CLASSES, np.int64)
+    group = F.shiftrightunsigned("word", 64 - 2 * _CLASS_BITS).cast("int").alias("group")
+    tokens, distinct = np.zeros(_CLASSES**2, np.int64), np.zeros(_CLASSES**2, np.int64)
     for row in counts.groupBy(group).agg(F.sum("times").alias("times"), F.count("*").alias("words")).collect():
         tokens[row["group"]], distinct[row["group"]] = row["times"], row["words"]
-    return Counts(int(tokens.sum()), int(distinct.sum()), tokens, distinct)
+    return Counts(int(tokens.sum()), int(distinct.sum()), tokens.reshape(-1, _CLASSES), distinct.reshape(-1, _CLASSES))
 
 
 def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -208,29 +254,26 @@ def with_log_probability(docs: DataFrame, weights: np.ndarray, counts: DataFrame
     under the full model.  A null or empty text is an END alone.
     """
     known, (frequent, times) = totals(counts), frequent_words(counts)
-    in_class = np.log10(known.class_tokens + known.class_distinct + 1)
+    first, in_group = known.first_scores(), np.log10(known.group_tokens + known.group_distinct + 1)
     chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for part in ta.slabs(batches):
             tokens = read_tokens(part.column("text"))
-            features, group = _features(tokens), word_class(tokens.word)
-            own = np.empty(len(group))
-            for i in range(0, len(group), _STEP_TOKENS):
-                some = group[i : i + _STEP_TOKENS]
-                own[i : i + _STEP_TOKENS] = _class_scores(weights, features[:, i : i + _STEP_TOKENS])[np.arange(len(some)), some]
+            own = sum(_log_probability(weights, first, factor) for factor in _factors(tokens)) / np.log(10)
+            own -= in_group[word_class(tokens.word), word_group(tokens.word)]
             slot = (tokens.word & np.uint64(len(frequent) - 1)).astype(np.int64)
             found = (frequent[slot] == tokens.word) & (times[slot] > 0)
             count = np.where(found, times[slot], 0)
-            first = tokens.first[:-1]
+            begin = tokens.first[:-1]
             rare = np.flatnonzero(~found)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("key"), pa.array(row + np.arange(part.num_rows)), pa.array(np.diff(tokens.first)),
-                    pa.array(np.add.reduceat(found.astype(np.int64), first)),
-                    pa.array(np.add.reduceat(np.log10(count + 1.0), first)),
-                    pa.array(np.add.reduceat(own / np.log(10) - in_class[group], first)),
+                    pa.array(np.add.reduceat(found.astype(np.int64), begin)),
+                    pa.array(np.add.reduceat(np.log10(count + 1.0), begin)),
+                    pa.array(np.add.reduceat(own, begin)),
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, tokens.first), pa.int32()),
                                              pa.array(tokens.word[rare].view(np.int64))),
                 ],
@@ -263,6 +306,6 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     training = docs.where(~held_out(F.col("doc_id")))
     counts = save(count_words(training), "word-counts")
-    scored = with_log_probability(docs, train(training), counts)
+    scored = with_log_probability(docs, train(training, totals(counts)), counts)
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
