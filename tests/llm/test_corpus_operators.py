@@ -259,6 +259,15 @@ def test_words_of_one_class_are_told_apart_by_context(spark):
     assert score[1] + score[3] > score[2] + score[4] + 1
 
 
+def test_learning_sends_no_more_for_texts_in_many_partitions(spark):
+    docs = spark.createDataFrame([(prose(ENGLISH, i),) for i in range(40)], "text string")
+    known = language_model.totals(language_model.count_words(docs))
+    weights = np.zeros((3 << 15, 32), np.float32)
+    one, many = (
+        language_model._changes(docs.repartition(n), known.tokens, weights, known.first_scores()).count() for n in (1, 40))
+    assert many == one > 0
+
+
 def test_softmax_follows_its_definition():
     rng = np.random.default_rng(2)
     tokens = language_model.read_tokens(pa.array(["a few words, a few", None, "", "more words"]))

@@ -38,6 +38,8 @@ _CLASS_ROW_BITS, _GROUP_ROW_BITS = 15, 16
 _SCORE_LIMIT = 60
 _STEP_TOKENS = 4096
 _RATE = 0.15
+#: A task learns from about this many tokens in a round.  The changes it sends, up to 13 MB, are hardly fewer for few tokens.
+_TASK_TOKENS = 2 << 20
 _BLOCK = 64
 #: Slots for frequent words, and how many of these words there are at most.
 _TABLE_BITS = 21
@@ -144,6 +146,16 @@ def _log_probability(weights: np.ndarray, first: np.ndarray, factor: Factor) ->
     return out
 
 
+def _sums(slope: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of the slopes in each run of ``order``; most runs have one slope, which is copied."""
+    sizes = np.diff(starts, append=len(order))
+    sums, longer = slope.take(order[starts], 0), sizes > 1
+    if longer.any():
+        begin = np.cumsum(sizes[longer]) - sizes[longer]
+        sums[longer] = np.add.reduceat(slope.take(order[np.repeat(longer, sizes)], 0), begin, axis=0)
+    return sums
+
+
 def _learn(weights: np.ndarray, moved: np.ndarray, first: np.ndarray, tokens: Tokens) -> None:
     """Gradient steps on the log likelihood, each over a few thousand tokens."""
     for factor in _factors(tokens):
@@ -157,21 +169,21 @@ def _learn(weights: np.ndarray, moved: np.ndarray, first: np.ndarray, tokens: To
                 order = np.argsort(row.astype(np.uint16), kind="stable")
                 ordered = row[order]
                 starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-                change, own = np.add.reduceat(slope.take(order, 0), starts, axis=0), ordered[starts]
-                moved[own] += np.einsum("ij,ij->i", change, change) / _CLASSES
-                weights[own] += _RATE * change / np.sqrt(moved[own, None] + 1e-2)
+                change, own = _sums(slope, order, starts), ordered[starts]
+                reached = moved.take(own) + np.einsum("ij,ij->i", change, change) / _CLASSES
+                moved[own] = reached
+                change *= _RATE
+                change /= np.sqrt(reached + 1e-2)[:, None]
+                change += weights.take(own, 0)
+                weights[own] = change
 
 
-def train(docs: DataFrame, known: Counts, text: str = "text", key: str = "doc_id", rounds: int = ROUNDS) -> np.ndarray:
-    """Weights of both softmaxes, learned from every text; ``known`` are the totals of the same texts.
+def _changes(texts: DataFrame, tokens: int, weights: np.ndarray, first: np.ndarray) -> DataFrame:
+    """What tasks learn from their texts: changes of ``weights``, in blocks of rows.
 
-    In each round the tasks start from the shared weights and take gradient
-    steps on their own texts.  Spark then averages their weights, by the number
-    of tokens that reached each row, and the next round starts from there.
+    ``tokens`` is about how many the texts have.  Small partitions share a task,
+    so the changes grow with the texts and not with the number of partitions.
     """
-    weights = np.zeros(((1 << _CLASS_ROW_BITS) + (1 << _GROUP_ROW_BITS), _CLASSES), np.float32)
-    first = known.first_scores()
-    chosen = docs.select(F.col(text).alias("text"), F.pmod(F.xxhash64(key, F.lit(5)), F.lit(rounds)).alias("round"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, moved = weights.copy(), np.zeros(len(weights), np.float32)
@@ -183,6 +195,20 @@ def train(docs: DataFrame, known: Counts, text: str = "text", key: str = "doc_id
         yield pa.RecordBatch.from_arrays(
             [pa.array(reached, pa.int32()), pa.array([rows[i].tobytes() for i in reached], pa.binary())], names=["block", "sums"])
 
+    return texts.coalesce(1 + tokens // _TASK_TOKENS).mapInArrow(learn, "block int, sums binary")
+
+
+def train(docs: DataFrame, known: Counts, text: str = "text", key: str = "doc_id", rounds: int = ROUNDS) -> np.ndarray:
+    """Weights of both softmaxes, learned from every text; ``known`` are the totals of the same texts.
+
+    In each round the tasks start from the shared weights and take gradient
+    steps on their own texts.  Spark then averages their weights, by the number
+    of tokens that reached each row, and the next round starts from there.
+    """
+    weights = np.zeros(((1 << _CLASS_ROW_BITS) + (1 << _GROUP_ROW_BITS), _CLASSES), np.float32)
+    first = known.first_scores()
+    chosen = docs.select(F.col(text).alias("text"), F.pmod(F.xxhash64(key, F.lit(5)), F.lit(rounds)).alias("round"))
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -192,11 +218,10 @@ def train(docs: DataFrame, known: Counts, text: str = "text", key: str = "doc_id
             [pa.array(list(sums), pa.int32()), pa.array([x.astype(np.float32).tobytes() for x in sums.values()], pa.binary())],
             names=["block", "sums"])
 
-    schema = "block int, sums binary"
     for number in range(rounds):
-        changes = chosen.where(F.col("round") == number).select("text").mapInArrow(learn, schema)
+        changes = _changes(chosen.where(F.col("round") == number).select("text"), known.tokens // rounds, weights, first)
         weights = weights.copy()
-        for row in changes.repartition("block").mapInArrow(add, schema).toLocalIterator():
+        for row in changes.repartition("block").mapInArrow(add, changes.schema).toLocalIterator():
             sums = np.frombuffer(row["sums"], np.float32).reshape(_BLOCK, _CLASSES + 1)
             at = slice(row["block"] * _BLOCK, (row["block"] + 1) * _BLOCK)
             weights[at] += sums[:, :-1] / np.maximum(sums[:, -1:], 1e-6)
